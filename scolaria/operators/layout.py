@@ -1,0 +1,19 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer partitions than the
+    cluster's parallelism (a few large files, or one file with one row group).
+
+    CPU-heavy per-row cleaning then runs on every core. When the input already
+    has enough partitions, as on a large table, the plan is left unchanged and
+    no shuffle is added.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
