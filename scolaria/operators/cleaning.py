@@ -59,11 +59,16 @@ def clean_cells(df: DataFrame) -> DataFrame:
     Text cells: white space normalised; names: name case; annee: whole number;
     publie: three-valued flag; dates: mixed formats read as dates. Then the
     internship period is repaired and a blank internship company is filled
-    from the employer.
+    from the employer. ``parsed_stage_debut`` (before the repair) and
+    ``own_stage_entreprise`` (before the fill) are kept for diagnostics; the
+    optimizer drops them when nothing reads them.
     """
     out = apply_column_rules(df, TEXT_COLUMNS, clean_text)
     out = apply_column_rules(out, NAME_COLUMNS, name_case)
     out = parse_typed_cells(out)
+    out = out.withColumns(
+        {"parsed_stage_debut": F.col("stage_debut"), "own_stage_entreprise": F.col("stage_entreprise")}
+    )
     out = repair_interval(out, "stage_debut", "stage_fin")
     return out.withColumn("stage_entreprise", fill_from("stage_entreprise", "entreprise"))
 
