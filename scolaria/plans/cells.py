@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scolaria.functions import sql_expressions as q
 from scolaria.functions.parsing import parse_boolean, parse_date, parse_integer
 from scolaria.functions.text import clean_text, name_case
 from scolaria.operators.cleaning import fill_from, match_keys_of_raw, parse_typed_cells, repair_interval
@@ -73,3 +74,38 @@ def fill_internship_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person-year merge key of every raw line."""
     return match_keys_of_raw(_rows(spark, tables_dir, "row_id", "nom", "prenom", "date_naissance", "annee"))
+
+
+# Reference SQL (DuckDB, with each table as a view under its name).
+CLEAN_TEXT_CELLS_SQL = "SELECT row_id, " + ", ".join(
+    f"{q.clean_text(c)} AS {c}" for c in TEXT_COLUMNS
+) + " FROM sheet_rows"
+
+NAME_CASE_SQL = f"SELECT row_id, {q.name_case('nom')} AS nom, {q.name_case('prenom')} AS prenom FROM sheet_rows"
+
+PARSE_DATES_SQL = "SELECT row_id, " + ", ".join(
+    f"{q.parse_date(c)} AS {c}" for c in DATE_COLUMNS
+) + " FROM sheet_rows"
+
+PARSE_BOOLEANS_SQL = f"SELECT row_id, {q.parse_boolean('publie')} AS publie FROM sheet_rows"
+
+PARSE_YEARS_SQL = f"SELECT row_id, {q.parse_integer('annee')} AS annee FROM sheet_rows"
+
+REPAIR_INTERNSHIP_PERIODS_SQL = f"""
+SELECT row_id,
+  CASE WHEN d IS NOT NULL AND f IS NOT NULL AND f < d THEN f ELSE d END AS stage_debut,
+  CASE WHEN d IS NOT NULL AND f IS NOT NULL AND f < d THEN d ELSE f END AS stage_fin
+FROM (SELECT row_id, {q.parse_date('stage_debut')} AS d, {q.parse_date('stage_fin')} AS f FROM sheet_rows)
+"""
+
+FILL_INTERNSHIP_COMPANY_SQL = f"""
+SELECT row_id, coalesce(NULLIF({q.clean_text('stage_entreprise')}, ''), NULLIF({q.clean_text('entreprise')}, ''))
+  AS stage_entreprise
+FROM sheet_rows
+"""
+
+MATCH_KEYS_SQL = f"""
+SELECT row_id, {q.fold(q.name_case('nom'))} AS key_nom, {q.fold(q.name_case('prenom'))} AS key_prenom,
+  {q.parse_date('date_naissance')} AS key_naissance, {q.parse_integer('annee')} AS key_annee
+FROM sheet_rows
+"""

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scolaria.functions import sql_expressions as q
 from scolaria.functions.formatting import format_boolean, format_date
 from scolaria.operators.cleaning import clean_cells, with_match_keys
 from scolaria.operators.consolidation import RECORD_RULES, consolidate
 from scolaria.operators.layout import spread
-from scolaria.schema import DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS
+from scolaria.schema import DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS, REQUIRED_HEADERS
 from scolaria.sources.files import as_csv_text, write_csv, write_json_document
 from scolaria.sources.sheets import accepted_rows, read_table, validate_files
 from scolaria.storage import new_run_dir
@@ -137,6 +138,78 @@ def clean_records_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, with each table as a view under its name).
+_REQUIRED_SQL = "[" + ", ".join(f"'{h}'" for h in REQUIRED_HEADERS) + "]"
+
+VALIDATE_SHEET_FILES_SQL = f"""
+SELECT f.file_id, f.file_name, coalesce(c.n, 0)::BIGINT AS data_rows,
+  list_filter({_REQUIRED_SQL}, lambda h: NOT coalesce(list_contains(f.headers, h), false)) AS missing_headers,
+  CASE WHEN coalesce(c.n, 0) = 0 THEN 'no_data'
+       WHEN len(list_filter({_REQUIRED_SQL}, lambda h: NOT coalesce(list_contains(f.headers, h), false))) > 0
+       THEN 'missing_columns' ELSE 'ok' END AS status,
+  (f.declared_rows IS NOT NULL AND f.declared_rows <> coalesce(c.n, 0)) AS declared_mismatch
+FROM sheet_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM sheet_rows GROUP BY file_id) c USING (file_id)
+"""
+
+# Cleaned lines of accepted files, with source order and match key.
+CLEAN_LINES_SQL = f"""
+WITH ok AS (
+  SELECT file_id FROM sheet_files
+  WHERE len(list_filter({_REQUIRED_SQL}, lambda h: NOT coalesce(list_contains(headers, h), false))) = 0
+), p AS (
+  SELECT row_id, file_id, sheet_row, (loaded_at, file_id, sheet_row, row_id) AS ord,
+    {q.name_case('nom')} AS nom, {q.name_case('prenom')} AS prenom,
+    {q.parse_date('date_naissance')} AS date_naissance, {q.parse_integer('annee')} AS annee,
+    {q.clean_text('nationalite')} AS nationalite, {q.clean_text('ecole')} AS ecole,
+    {q.clean_text('matiere')} AS matiere, {q.clean_text('projet')} AS projet,
+    {q.clean_text('description_projet')} AS description_projet, {q.parse_boolean('publie')} AS publie,
+    {q.clean_text('entreprise')} AS entreprise, {q.clean_text('pays_entreprise')} AS pays_entreprise,
+    {q.parse_date('date_embauche')} AS date_embauche, {q.clean_text('stage_entreprise')} AS own_stage_entreprise,
+    {q.clean_text('stage_pays')} AS stage_pays,
+    {q.parse_date('stage_debut')} AS d0, {q.parse_date('stage_fin')} AS f0
+  FROM sheet_rows WHERE file_id IN (SELECT file_id FROM ok)
+)
+SELECT *, coalesce(NULLIF(own_stage_entreprise, ''), NULLIF(entreprise, '')) AS stage_entreprise,
+  CASE WHEN d0 IS NOT NULL AND f0 IS NOT NULL AND f0 < d0 THEN f0 ELSE d0 END AS stage_debut,
+  CASE WHEN d0 IS NOT NULL AND f0 IS NOT NULL AND f0 < d0 THEN d0 ELSE f0 END AS stage_fin,
+  {q.fold('nom')} AS key_nom, {q.fold('prenom')} AS key_prenom,
+  date_naissance AS key_naissance, annee AS key_annee
+FROM p
+"""
+
+
+def _first(c: str) -> str:
+    return f"arg_min({c}, ord) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+
+CLEAN_RECORDS_SQL = f"""
+WITH l AS ({CLEAN_LINES_SQL})
+SELECT {_first('nom')}, {_first('prenom')}, {_first('date_naissance')}, {_first('annee')},
+  {_first('nationalite')}, {_first('ecole')},
+  NULLIF(array_to_string(list_sort(list_distinct(list(matiere) FILTER (WHERE matiere <> ''))), '; '), '') AS matiere,
+  {_first('projet')},
+  arg_min(description_projet, (-length(description_projet), ord)) FILTER (WHERE length(description_projet) > 0)
+    AS description_projet,
+  bool_or(publie) AS publie, {_first('entreprise')}, {_first('pays_entreprise')},
+  max(date_embauche) AS date_embauche, {_first('stage_entreprise')}, {_first('stage_pays')},
+  min(stage_debut) AS stage_debut, max(stage_fin) AS stage_fin
+FROM l GROUP BY key_nom, key_prenom, key_naissance, key_annee
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH c AS ({CLEAN_RECORDS_SQL})
+SELECT count(*)::BIGINT AS nb_lignes_sortie,
+  map_from_entries(list_filter([
+    {{'key': 'True', 'value': count_if(publie)::BIGINT}},
+    {{'key': 'False', 'value': count_if(NOT publie)::BIGINT}},
+    {{'key': 'NULL', 'value': count_if(publie IS NULL)::BIGINT}}], lambda e: e.value > 0)) AS compte_publie,
+  MAP {{'date_naissance': count_if(date_naissance IS NULL)::BIGINT,
+       'date_embauche': count_if(date_embauche IS NULL)::BIGINT,
+       'stage_debut': count_if(stage_debut IS NULL)::BIGINT,
+       'stage_fin': count_if(stage_fin IS NULL)::BIGINT}} AS dates_vides
+FROM c
+"""
+
 __all__ = [
     "as_csv_text",
     "clean_records",

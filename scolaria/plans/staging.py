@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scolaria.functions import sql_expressions as q
 from scolaria.functions.parsing import strict_boolean, strict_date, strict_integer
 from scolaria.functions.text import null_sentinels
 from scolaria.schema import CAST_CHECK_ORDER, RECORD_COLUMNS, STAGING_TYPES
@@ -135,3 +136,41 @@ def strict_booleans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """publie of clean export lines read as exactly True or False."""
     lines = read_table(spark, tables_dir, "staged_records")
     return lines.select("line_no", strict_boolean(F.col("publie")).alias("publie"))
+
+
+# Reference SQL (DuckDB, with each table as a view under its name).
+NULL_SENTINELS_SQL = "SELECT line_no, " + ", ".join(
+    f"{q.null_sentinel(c)} AS {c}" for c in RECORD_COLUMNS
+) + " FROM staged_records"
+
+STRICT_BOOLEANS_SQL = f"SELECT line_no, {q.strict_boolean('publie')} AS publie FROM staged_records"
+
+
+def _typed_sql(c: str) -> str:
+    kind = STAGING_TYPES.get(c)
+    if kind == "date":
+        return q.strict_date(c)
+    if kind == "int":
+        return q.strict_integer(c)
+    if kind == "boolean":
+        return q.strict_boolean(c)
+    return c
+
+
+# Typed staging rows with their line number (all values cast in the given tables).
+STAGING_LINES_SQL = (
+    "SELECT line_no, " + ", ".join(f"{_typed_sql(c)} AS {c}" for c in RECORD_COLUMNS)
+    + f" FROM ({NULL_SENTINELS_SQL})"
+)
+
+LOAD_STAGING_SQL = "SELECT " + ", ".join(RECORD_COLUMNS) + f" FROM ({STAGING_LINES_SQL})"
+
+STAGING_QUARANTINE_SQL = (
+    "SELECT line_no, column_name, value FROM (SELECT line_no, CASE "
+    + " ".join(
+        f"WHEN {c} IS NOT NULL AND {_typed_sql(c)} IS NULL THEN '{c}'" for c in CAST_CHECK_ORDER
+    )
+    + " END AS column_name, CASE "
+    + " ".join(f"WHEN {c} IS NOT NULL AND {_typed_sql(c)} IS NULL THEN {c}" for c in CAST_CHECK_ORDER)
+    + f" END AS value FROM ({NULL_SENTINELS_SQL})) WHERE column_name IS NOT NULL"
+)
