@@ -91,3 +91,33 @@ def blocking_violations(tables: dict[str, DataFrame], staging: DataFrame) -> dic
     """Integrity checks with violations (the data checks never block)."""
     rows = audit(tables, staging).where(~F.col("check_name").isin(*DATA_CHECKS)).collect()
     return {r["check_name"]: r["violations"] for r in rows if r["violations"]}
+
+
+# Reference SQL (DuckDB, with each table as a view under its name).
+def _check_constraints_sql() -> str:
+    from scolaria.plans.warehouse import warehouse_sql
+
+    parts = [
+        f"SELECT 'pk_{t}' AS check_name, (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM {t} "
+        f"GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL) d)::BIGINT AS violations"
+        for t, k in PRIMARY_KEYS.items()
+    ]
+    parts += [
+        f"SELECT 'fk_{child}_{col}', (SELECT count(*) FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent} p WHERE p.{PRIMARY_KEYS[parent]} = c.{col}))::BIGINT"
+        for child, col, parent in FOREIGN_KEYS
+    ]
+    parts += [
+        "SELECT 'unique_nom_ecole', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM dimension_ecole "
+        "GROUP BY nom_ecole HAVING count(*) > 1) d)::BIGINT",
+        "SELECT 'annee_not_null', (SELECT count(*) FROM fait_annee WHERE annee IS NULL)::BIGINT",
+        "SELECT 'ambiguous_student_key', (SELECT count(*) FROM (SELECT 1 FROM dimension_etudiant "
+        "GROUP BY nom, prenom, date_naissance HAVING count(*) > 1) d)::BIGINT",
+        "SELECT 'staging_without_fact', (SELECT count(*) FROM staging WHERE annee IS NULL OR nom IS NULL "
+        "OR prenom IS NULL OR NOT EXISTS (SELECT 1 FROM unnest(regexp_split_to_array(coalesce(matiere, ''), "
+        "'\\s*;\\s*')) t(m) WHERE trim(m) <> ''))::BIGINT",
+    ]
+    return warehouse_sql(" UNION ALL ".join(parts))
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()

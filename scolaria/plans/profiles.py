@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scolaria.functions import sql_expressions as q
 from scolaria.functions.parsing import parse_boolean, parse_date, parse_integer
 from scolaria.functions.text import clean_text, fold_accents, name_case, trim_white_space
 from scolaria.operators.cleaning import parse_typed_cells
@@ -272,3 +273,172 @@ def name_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("_sp")).alias("spellings"),
     )
     return g.where(F.col("variants") > 1)
+
+
+# Reference SQL (DuckDB, with each table as a view under its name).
+def _unpivot_sql(columns) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM sheet_rows" for c in columns)
+
+
+COLUMN_NULL_PROFILE_SQL = f"""
+SELECT column_name, count_if(value IS NULL)::BIGINT AS nulls, count_if(c = '')::BIGINT AS blanks,
+  count_if(c <> '')::BIGINT AS filled, count(DISTINCT value)::BIGINT AS distinct_raw,
+  count(DISTINCT NULLIF(c, ''))::BIGINT AS distinct_clean
+FROM (SELECT column_name, value, {q.clean_text('value')} AS c FROM ({_unpivot_sql(RECORD_COLUMNS)}) u) s
+GROUP BY 1
+"""
+
+DATE_FORMAT_PROFILE_SQL = f"""
+SELECT column_name, {q.date_format_name('value')} AS date_format, count(*)::BIGINT AS cells
+FROM ({_unpivot_sql(DATE_COLUMNS)}) u WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+BOOLEAN_TOKEN_PROFILE_SQL = f"""
+SELECT publie AS token, count(*)::BIGINT AS cells, any_value({q.parse_boolean('publie')}) AS parsed
+FROM sheet_rows WHERE publie IS NOT NULL GROUP BY publie
+"""
+
+DUPLICATE_SHEET_LINES_SQL = f"""
+SELECT file_id, min(sheet_row) AS first_sheet_row, count(*)::BIGINT AS copies
+FROM sheet_rows GROUP BY file_id, {", ".join(RECORD_COLUMNS)} HAVING count(*) >= 2
+"""
+
+LATE_ROWS_BY_YEAR_SQL = f"""
+SELECT annee, CAST(year(loaded_at) AS INTEGER) AS load_year, count(*)::BIGINT AS late_rows,
+  CAST(max(floor((epoch_us(loaded_at) - epoch_us(deadline)) / 86400000000.0)) AS BIGINT) AS max_days_late
+FROM (SELECT {q.parse_integer('annee')} AS annee, loaded_at,
+        make_timestamptz({q.parse_integer('annee')} + 1, 4, 1, 0, 0, 0, 'UTC') AS deadline FROM sheet_rows) s
+WHERE annee IS NOT NULL AND loaded_at >= deadline GROUP BY 1, 2
+"""
+
+
+def _bad_sql(c: str, parsed: str) -> str:
+    return f"({c} IS NOT NULL AND {q.trim_ws(c)} <> '' AND {parsed} IS NULL)"
+
+
+FILE_QUALITY_SUMMARY_SQL = f"""
+SELECT f.file_id, coalesce(r.data_rows, 0)::BIGINT AS data_rows, coalesce(r.bad_dates, 0)::BIGINT AS bad_dates,
+  coalesce(r.bad_years, 0)::BIGINT AS bad_years, coalesce(r.bad_flags, 0)::BIGINT AS bad_flags,
+  coalesce(r.blank_names, 0)::BIGINT AS blank_names
+FROM sheet_files f LEFT JOIN (
+  SELECT file_id, count(*) AS data_rows,
+    sum({" + ".join(f"CAST({_bad_sql(c, q.parse_date(c))} AS INTEGER)" for c in DATE_COLUMNS)}) AS bad_dates,
+    count_if({_bad_sql('annee', q.parse_integer('annee'))}) AS bad_years,
+    count_if({_bad_sql('publie', q.parse_boolean('publie'))}) AS bad_flags,
+    count_if(coalesce({q.clean_text('nom')}, '') = '' OR coalesce({q.clean_text('prenom')}, '') = '') AS blank_names
+  FROM sheet_rows GROUP BY file_id
+) r USING (file_id)
+"""
+
+
+def _clean_lines_sql() -> str:
+    from scolaria.plans.clean import CLEAN_LINES_SQL
+
+    return CLEAN_LINES_SQL
+
+
+MERGE_STATISTICS_SQL = f"""
+WITH l AS ({_clean_lines_sql()}),
+g AS (SELECT key_annee, count(*) AS n, count(DISTINCT NULLIF(projet, '')) AS projets, count(DISTINCT d0) AS debuts
+      FROM l GROUP BY key_nom, key_prenom, key_naissance, key_annee)
+SELECT key_annee AS annee, sum(n)::BIGINT AS raw_rows, count(*)::BIGINT AS person_years,
+  count_if(n >= 2)::BIGINT AS merged_groups, max(n)::BIGINT AS largest_group,
+  count_if(projets > 1 OR debuts > 1)::BIGINT AS conflicting_groups
+FROM g GROUP BY 1
+"""
+
+
+def _first_sql(c: str) -> str:
+    return f"arg_min({c}, ord) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+
+PUBLICATION_FLAG_CONFLICTS_SQL = f"""
+WITH l AS ({_clean_lines_sql()})
+SELECT * FROM (
+  SELECT {", ".join(_first_sql(c) for c in CLEAN_KEY)}, count_if(publie)::BIGINT AS true_rows,
+    count_if(NOT publie)::BIGINT AS false_rows, count_if(publie IS NULL)::BIGINT AS unknown_rows
+  FROM l GROUP BY key_nom, key_prenom, key_naissance, key_annee
+) g WHERE true_rows > 0 AND false_rows > 0
+"""
+
+MASKED_INTERNSHIP_COMPANY_SQL = f"""
+WITH l AS ({_clean_lines_sql()}),
+g AS (
+  SELECT key_nom, key_prenom, key_naissance, key_annee, {", ".join(_first_sql(c) for c in CLEAN_KEY)},
+    arg_min(stage_entreprise, ord) FILTER (WHERE stage_entreprise IS NOT NULL) AS filled_company,
+    arg_min(coalesce(own_stage_entreprise, ''), ord) FILTER (WHERE stage_entreprise IS NOT NULL) AS own_at_first
+  FROM l GROUP BY key_nom, key_prenom, key_naissance, key_annee
+),
+d AS (
+  SELECT g.key_nom, g.key_prenom, g.key_naissance, g.key_annee,
+    arg_min(l.own_stage_entreprise, l.ord) AS own_company
+  FROM g JOIN l ON l.key_nom = g.key_nom AND l.key_prenom = g.key_prenom
+   AND l.key_naissance IS NOT DISTINCT FROM g.key_naissance AND l.key_annee IS NOT DISTINCT FROM g.key_annee
+  WHERE length(l.own_stage_entreprise) > 0 AND l.own_stage_entreprise <> g.filled_company
+  GROUP BY 1, 2, 3, 4
+)
+SELECT g.nom, g.prenom, g.date_naissance, g.annee, g.filled_company, d.own_company
+FROM g JOIN d ON d.key_nom = g.key_nom AND d.key_prenom = g.key_prenom
+ AND d.key_naissance IS NOT DISTINCT FROM g.key_naissance AND d.key_annee IS NOT DISTINCT FROM g.key_annee
+WHERE g.filled_company IS NOT NULL AND g.own_at_first = ''
+"""
+
+
+def _clean_records_sql() -> str:
+    from scolaria.plans.clean import CLEAN_RECORDS_SQL
+
+    return CLEAN_RECORDS_SQL
+
+
+EMPLOYER_CHANGES_SQL = f"""
+WITH c AS (
+  SELECT {q.fold('nom')} AS key_nom, {q.fold('prenom')} AS key_prenom, date_naissance, annee,
+    lower(trim(entreprise)) AS emp
+  FROM ({_clean_records_sql()}) r
+  WHERE {q.fold('nom')} <> '' AND {q.fold('prenom')} <> '' AND date_naissance IS NOT NULL
+)
+SELECT key_nom, key_prenom, date_naissance, count(DISTINCT NULLIF(emp, ''))::BIGINT AS employers,
+  count(DISTINCT annee)::BIGINT AS years, list_sort(list_distinct(list(NULLIF(emp, '')))) AS employer_list
+FROM c GROUP BY 1, 2, 3 HAVING count(DISTINCT NULLIF(emp, '')) >= 2
+"""
+
+UNREGISTERED_SCHOOLS_SQL = f"""
+WITH c AS ({_clean_records_sql()}),
+names AS (SELECT ecole, count(*)::BIGINT AS clean_rows FROM c WHERE length(ecole) > 0 GROUP BY 1),
+reg AS (SELECT {q.fold(q.clean_text('nom_ecole'))} AS k, min(nom_ecole) AS folded_match FROM school_dim GROUP BY 1)
+SELECT n.ecole, n.clean_rows, reg.folded_match
+FROM names n LEFT JOIN reg ON reg.k = {q.fold(q.clean_text('n.ecole'))}
+WHERE n.ecole NOT IN (SELECT nom_ecole FROM school_dim)
+"""
+
+NAME_VARIANT_CLUSTERS_SQL = f"""
+WITH k AS (
+  SELECT {q.fold(q.name_case('nom'))} AS key_nom, {q.fold(q.name_case('prenom'))} AS key_prenom,
+    coalesce({q.clean_text('nom')}, '') || '|' || coalesce({q.clean_text('prenom')}, '') AS sp
+  FROM sheet_rows
+)
+SELECT key_nom, key_prenom, count(*)::BIGINT AS row_count, count(DISTINCT sp)::BIGINT AS variants,
+  list_sort(list_distinct(list(sp))) AS spellings
+FROM k WHERE key_nom <> '' OR key_prenom <> '' GROUP BY 1, 2 HAVING count(DISTINCT sp) > 1
+"""
+
+REDELIVERED_FILES_SQL = f"""
+WITH r AS (
+  SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY sheet_row, row_id) AS pos, {", ".join(RECORD_COLUMNS)}
+  FROM sheet_rows
+),
+n AS (SELECT file_id, count(*) AS n_rows FROM r GROUP BY 1),
+f AS (SELECT s.file_id, s.file_name, s.received_at, n.n_rows FROM sheet_files s JOIN n USING (file_id)),
+same AS (
+  SELECT a.file_id, b.file_id AS original_file_id
+  FROM f a JOIN f b ON a.n_rows = b.n_rows AND (b.received_at, b.file_id) < (a.received_at, a.file_id)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM r ra JOIN r rb ON rb.file_id = b.file_id AND rb.pos = ra.pos
+    WHERE ra.file_id = a.file_id AND NOT ({" AND ".join(f"ra.{c} IS NOT DISTINCT FROM rb.{c}" for c in RECORD_COLUMNS)})
+  )
+)
+SELECT f.file_id, f.file_name, arg_min(same.original_file_id, (o.received_at, o.file_id)) AS original_file_id,
+  any_value(f.n_rows)::BIGINT AS n_rows
+FROM same JOIN f USING (file_id) JOIN f o ON o.file_id = same.original_file_id
+GROUP BY f.file_id, f.file_name
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scolaria.functions.text import fold_accents
 from scolaria.operators.modelling import explode_list, split_list
 from scolaria.plans.star import published_build, staged_build
-from scolaria.plans.warehouse import WarehouseBuild, flatten
+from scolaria.functions import sql_expressions as q
+from scolaria.plans.warehouse import WarehouseBuild, flatten, warehouse_sql
 from scolaria.schema import WAREHOUSE_TABLES
 
 PERSON = F.struct("nom", "prenom", "date_naissance")
@@ -387,3 +388,148 @@ def orphan_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employer rows no student links to, with the reason."""
     b = staged_build(spark, tables_dir, "orphan_employers")
     return orphan_employers_of(b.employers, b.students)
+
+
+# Reference SQL (DuckDB, with each table as a view under its name).
+_ITEMS = "(SELECT id_matiere, id_etudiant, annee, unnest(string_split(nom_matiere, '; ')) AS matiere FROM subject_lists)"
+_PERSON = "(nom, prenom, date_naissance)"
+
+SUBJECT_POPULARITY_BY_YEAR_SQL = warehouse_sql(f"""
+SELECT p.annee, p.matiere, p.students, p.students / t.total AS share
+FROM (SELECT annee, matiere, count(DISTINCT id_etudiant)::BIGINT AS students FROM {_ITEMS} i GROUP BY 1, 2) p
+JOIN (SELECT annee, count(DISTINCT id_etudiant) AS total FROM subject_lists GROUP BY 1) t USING (annee)
+""")
+
+SUBJECT_PAIR_COUNTS_SQL = warehouse_sql(
+    """
+SELECT a.matiere AS subject_a, b.matiere AS subject_b, count(*)::BIGINT AS together,
+  count(*) * (SELECT lists FROM n_lists) / (any_value(wa.lists) * any_value(wb.lists)) AS lift
+FROM items a JOIN items b ON a.id_matiere = b.id_matiere AND a.matiere < b.matiere
+JOIN with_subject wa ON wa.matiere = a.matiere JOIN with_subject wb ON wb.matiere = b.matiere
+GROUP BY 1, 2
+""",
+    f"""items AS (SELECT DISTINCT id_matiere, matiere FROM {_ITEMS} i),
+n_lists AS (SELECT count(*) AS lists FROM subject_lists),
+with_subject AS (SELECT matiere, count(*) AS lists FROM items GROUP BY 1)""",
+)
+
+STUDENTS_PER_SCHOOL_YEAR_SQL = warehouse_sql(f"""
+SELECT nom_ecole, annee, count(*)::BIGINT AS facts, count(DISTINCT {_PERSON})::BIGINT AS students,
+  count_if(stage_entreprise IS NOT NULL)::BIGINT AS with_internship,
+  count_if(nom_projet IS NOT NULL)::BIGINT AS with_project
+FROM star_flat GROUP BY 1, 2
+""")
+
+PUBLICATION_RATE_BY_SCHOOL_YEAR_SQL = warehouse_sql("""
+SELECT nom_ecole, annee, count_if(coalesce(publier, false))::BIGINT AS published,
+  count_if(coalesce(NOT publier, false))::BIGINT AS unpublished, count_if(publier IS NULL)::BIGINT AS unknown,
+  CASE WHEN count_if(publier IS NOT NULL) > 0 THEN count_if(coalesce(publier, false)) / count_if(publier IS NOT NULL) END
+    AS rate
+FROM star_flat WHERE nom_ecole IS NOT NULL GROUP BY 1, 2
+""")
+
+INTERNSHIP_DURATION_BY_COUNTRY_SQL = warehouse_sql("""
+SELECT pays, count(*)::BIGINT AS internships, count(date_fin - date_debut)::BIGINT AS with_dates,
+  avg(date_fin - date_debut) AS avg_days, CAST(min(date_fin - date_debut) AS INTEGER) AS min_days,
+  CAST(max(date_fin - date_debut) AS INTEGER) AS max_days
+FROM dimension_info_stage GROUP BY 1
+""")
+
+TOP_INTERNSHIP_COMPANIES_SQL = warehouse_sql(f"""
+SELECT annee, CAST(company_rank AS INTEGER) AS company_rank, stage_entreprise, interns FROM (
+  SELECT annee, stage_entreprise, interns,
+    row_number() OVER (PARTITION BY annee ORDER BY interns DESC, stage_entreprise) AS company_rank
+  FROM (SELECT annee, stage_entreprise, count(DISTINCT {_PERSON})::BIGINT AS interns
+        FROM star_flat WHERE stage_entreprise IS NOT NULL GROUP BY 1, 2) c
+) r WHERE company_rank <= 10
+""")
+
+INTERNSHIP_AT_EMPLOYER_SQL = warehouse_sql("""
+SELECT DISTINCT et.nom, et.prenom, et.date_naissance, f.annee, em.entreprise,
+  CASE WHEN em.date_embauche IS NOT NULL AND st.date_fin IS NOT NULL THEN em.date_embauche > st.date_fin END
+    AS hired_after
+FROM fait_annee f JOIN dimension_info_stage st ON st.id_stage = f.id_stage
+JOIN dimension_etudiant et ON et.id_etudiant = f.id_etudiant
+JOIN dimension_employe em ON em.id_employe = et.id_employe
+WHERE lower(trim(st.entreprise)) = lower(trim(em.entreprise))
+""")
+
+STUDENT_YEAR_HISTORY_SQL = warehouse_sql("""
+SELECT et.nom, et.prenom, et.date_naissance, et.nationalite, et.id_employe, min(f.annee) AS first_year,
+  max(f.annee) AS last_year, count(DISTINCT f.annee)::BIGINT AS years,
+  (max(f.annee) - min(f.annee) + 1 - count(DISTINCT f.annee))::BIGINT AS gaps,
+  count(DISTINCT f.id_ecole)::BIGINT AS schools
+FROM dimension_etudiant et JOIN fait_annee f USING (id_etudiant)
+GROUP BY et.id_etudiant, et.nom, et.prenom, et.date_naissance, et.nationalite, et.id_employe
+""")
+
+COHORT_RETENTION_SQL = warehouse_sql(
+    """
+SELECT c.cohort, CAST(y.annee - c.cohort AS INTEGER) AS year_offset, count(*)::BIGINT AS students,
+  any_value(s.cohort_size) AS cohort_size, count(*) / any_value(s.cohort_size) AS retention
+FROM years y JOIN cohorts c USING (id_etudiant) JOIN sizes s USING (cohort)
+GROUP BY 1, 2
+""",
+    """years AS (SELECT DISTINCT id_etudiant, annee FROM fait_annee),
+cohorts AS (SELECT id_etudiant, min(annee) AS cohort FROM years GROUP BY 1),
+sizes AS (SELECT cohort, count(*)::BIGINT AS cohort_size FROM cohorts GROUP BY 1)""",
+)
+
+NATIONALITY_BY_SCHOOL_SQL = warehouse_sql(f"""
+SELECT p.nom_ecole, p.nationalite, p.students, p.students / s.total AS share
+FROM (SELECT nom_ecole, nationalite, count(DISTINCT {_PERSON})::BIGINT AS students FROM star_flat GROUP BY 1, 2) p
+JOIN (SELECT nom_ecole, count(DISTINCT {_PERSON}) AS total FROM star_flat GROUP BY 1) s
+  ON p.nom_ecole IS NOT DISTINCT FROM s.nom_ecole
+""")
+
+SHARED_PROJECTS_SQL = warehouse_sql(f"""
+SELECT nom_projet, count(DISTINCT {_PERSON})::BIGINT AS students, count(DISTINCT annee)::BIGINT AS years,
+  bool_or(publier) AS published_any
+FROM star_flat WHERE nom_projet IS NOT NULL GROUP BY 1 HAVING count(DISTINCT {_PERSON}) >= 2
+""")
+
+ACTIVE_INTERNSHIPS_BY_MONTH_SQL = warehouse_sql("""
+SELECT CAST(m AS DATE) AS month_start, count(*)::BIGINT AS active,
+  count_if(date_trunc('month', date_debut) = m)::BIGINT AS starting
+FROM (SELECT date_debut, unnest(generate_series(date_trunc('month', date_debut), date_trunc('month', date_fin),
+        INTERVAL 1 MONTH)) AS m
+      FROM dimension_info_stage
+      WHERE date_debut IS NOT NULL AND date_fin IS NOT NULL AND date_debut <= date_fin) s
+GROUP BY 1
+""")
+
+INTERNSHIP_OVERLAPS_SQL = warehouse_sql(
+    """
+SELECT a.nom, a.prenom, a.date_naissance, a.entreprise AS first_company, a.date_debut AS first_start,
+  b.entreprise AS second_company, b.date_debut AS second_start,
+  CAST(least(a.date_fin, b.date_fin) - greatest(a.date_debut, b.date_debut) + 1 AS INTEGER) AS overlap_days
+FROM held a JOIN held b
+  ON a.nom IS NOT DISTINCT FROM b.nom AND a.prenom IS NOT DISTINCT FROM b.prenom
+ AND a.date_naissance IS NOT DISTINCT FROM b.date_naissance
+ AND (a.date_debut, a.date_fin, a.entreprise, a.pays, a.id_stage) < (b.date_debut, b.date_fin, b.entreprise, b.pays, b.id_stage)
+WHERE greatest(a.date_debut, b.date_debut) <= least(a.date_fin, b.date_fin)
+""",
+    """held AS (
+  SELECT DISTINCT et.nom, et.prenom, et.date_naissance, st.id_stage, st.pays, st.entreprise, st.date_debut, st.date_fin
+  FROM fait_annee f JOIN dimension_etudiant et USING (id_etudiant) JOIN dimension_info_stage st USING (id_stage)
+  WHERE st.date_debut IS NOT NULL AND st.date_fin IS NOT NULL)""",
+)
+
+ACCENT_SPLIT_STUDENTS_SQL = warehouse_sql(f"""
+SELECT {q.fold('nom')} AS key_nom, {q.fold('prenom')} AS key_prenom, date_naissance, count(*)::BIGINT AS students,
+  list_sort(list_distinct(list(coalesce(nom, '') || '|' || coalesce(prenom, '')))) AS spellings
+FROM dimension_etudiant GROUP BY 1, 2, 3 HAVING count(DISTINCT (nom, prenom)) >= 2
+""")
+
+AMBIGUOUS_STUDENT_KEYS_SQL = warehouse_sql("""
+SELECT nom, prenom, date_naissance, count(*)::BIGINT AS students, count(DISTINCT id_employe)::BIGINT AS employers,
+  count(DISTINCT nationalite)::BIGINT AS nationalities
+FROM dimension_etudiant GROUP BY 1, 2, 3 HAVING count(*) >= 2
+""")
+
+ORPHAN_EMPLOYERS_SQL = warehouse_sql("""
+SELECT date_embauche, entreprise, pays,
+  CASE WHEN entreprise IS NULL THEN 'no_company' WHEN pays IS NULL THEN 'no_country' ELSE 'unmatched' END AS reason
+FROM dimension_employe e
+WHERE NOT EXISTS (SELECT 1 FROM dimension_etudiant s WHERE s.id_employe = e.id_employe)
+""")
