@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scolaria.storage import write_then_read
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -41,8 +43,7 @@ def dense_keys(
     tagged = staged.withColumns(
         {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
     )
-    tagged.write.mode("overwrite").parquet(work_path)
-    tagged = spark.read.parquet(work_path)
+    tagged = write_then_read(tagged, work_path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -17,7 +17,9 @@ from scolaria.functions import sql_expressions as q
 from scolaria.plans.warehouse import WarehouseBuild, flatten, warehouse_sql
 from scolaria.schema import WAREHOUSE_TABLES
 
-PERSON = F.struct("nom", "prenom", "date_naissance")
+def person() -> "F.Column":
+    """A person as (nom, prenom, date_naissance); a struct, so null parts compare equal."""
+    return F.struct("nom", "prenom", "date_naissance")
 
 
 def _tables(b: WarehouseBuild) -> dict[str, DataFrame]:
@@ -99,7 +101,7 @@ def subject_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def students_per_school_year_of(flat: DataFrame) -> DataFrame:
     return flat.groupBy("nom_ecole", "annee").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.count_distinct(PERSON).alias("students"),
+        F.count_distinct(person()).alias("students"),
         F.count_if(F.col("stage_entreprise").isNotNull()).alias("with_internship"),
         F.count_if(F.col("nom_projet").isNotNull()).alias("with_project"),
     )
@@ -144,7 +146,7 @@ def internship_duration_by_country(spark: SparkSession, tables_dir: str) -> Data
 
 def top_companies_of(flat: DataFrame, k: int = 10) -> DataFrame:
     per = flat.where(F.col("stage_entreprise").isNotNull()).groupBy("annee", "stage_entreprise").agg(
-        F.count_distinct(PERSON).alias("interns")
+        F.count_distinct(person()).alias("interns")
     )
     w = Window.partitionBy("annee").orderBy(F.desc("interns"), F.asc("stage_entreprise"))
     return (
@@ -225,8 +227,8 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nationality_by_school_of(flat: DataFrame) -> DataFrame:
-    pairs = flat.groupBy("nom_ecole", "nationalite").agg(F.count_distinct(PERSON).alias("students"))
-    schools = flat.groupBy("nom_ecole").agg(F.count_distinct(PERSON).alias("_school"))
+    pairs = flat.groupBy("nom_ecole", "nationalite").agg(F.count_distinct(person()).alias("students"))
+    schools = flat.groupBy("nom_ecole").agg(F.count_distinct(person()).alias("_school"))
     return pairs.join(schools, pairs["nom_ecole"].eqNullSafe(schools["nom_ecole"])).select(
         pairs["nom_ecole"], "nationalite", F.col("students").cast("long"),
         (F.col("students") / F.col("_school")).alias("share"),
@@ -240,7 +242,7 @@ def nationality_by_school(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_projects_of(flat: DataFrame) -> DataFrame:
     g = flat.where(F.col("nom_projet").isNotNull()).groupBy("nom_projet").agg(
-        F.count_distinct(PERSON).alias("students"),
+        F.count_distinct(person()).alias("students"),
         F.count_distinct("annee").alias("years"),
         F.bool_or("publier").alias("published_any"),
     )
@@ -294,7 +296,7 @@ def internship_overlaps_of(t: dict[str, DataFrame]) -> DataFrame:
         f.join(et, "id_etudiant")
         .join(st, "id_stage")
         .select(
-            PERSON.alias("person"), "id_stage", "pays", "entreprise", "date_debut", "date_fin"
+            person().alias("person"), "id_stage", "pays", "entreprise", "date_debut", "date_fin"
         )
         .distinct()
     )

@@ -11,19 +11,22 @@ restarting with the same version name skips the tables already committed.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scolaria.storage import completed
+from scolaria.storage import completed, read_written, write_then_read
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict = {}
 
     @property
     def log_path(self) -> str:
@@ -49,16 +52,33 @@ class TableStore:
     ) -> DataFrame:
         """Write one table of a version (skipped if it already committed) and read it back."""
         p = self.path(version, table)
-        if not (resume and self.is_written(version, table)):
-            w = df.write.mode("overwrite")
-            cols = list(partition_by)
-            if cols:
-                w = w.partitionBy(*cols)
-            w.parquet(p)
-        return self.spark.read.parquet(p)
+        if resume and self.is_written(version, table):
+            return self.read_version(version, table)
+        self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(self._schema_path(version, table))
+        out = write_then_read(df, p, list(partition_by))
+        self._schemas[(version, table)] = df.schema
+        return out
 
     def read_version(self, version: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(version, table))
+        """A committed table; its schema is stored beside it, since an empty
+        table has no data file to infer it from."""
+        p = self.path(version, table)
+        schema = self._schemas.get((version, table))
+        if schema is None:
+            try:
+                return self.spark.read.parquet(p)
+            except Exception:
+                schema = self._stored_schema(version, table)
+        return read_written(self.spark, p, schema)
+
+    def _schema_path(self, version: str, table: str) -> str:
+        return f"{self.root}/schemas/{version}/{table}"
+
+    def _stored_schema(self, version: str, table: str):
+        row = self.spark.read.text(self._schema_path(version, table)).first()
+        return StructType.fromJson(json.loads(row[0]))
 
     def publish(self, version: str, tables: Iterable[str]) -> None:
         """Make a fully written version current, in one append to the log."""

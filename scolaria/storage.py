@@ -49,3 +49,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def completed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def write_then_read(df, path: str, partition_by=()):
+    """Write ``df`` as Parquet to ``path`` and read it back with the same schema
+    (an empty result writes no data file, so the schema cannot be inferred)."""
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return read_written(df.sparkSession, path, df.schema)
+
+
+def read_written(spark: SparkSession, path: str, schema=None):
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
