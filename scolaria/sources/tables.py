@@ -54,37 +54,36 @@ class TableStore:
         p = self.path(version, table)
         if resume and self.is_written(version, table):
             return self.read_version(version, table)
-        self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._schema_path(version, table))
         out = write_then_read(df, p, list(partition_by))
         self._schemas[(version, table)] = df.schema
         return out
 
     def read_version(self, version: str, table: str) -> DataFrame:
-        """A committed table; its schema is stored beside it, since an empty
-        table has no data file to infer it from."""
+        """A committed table. An empty table has no data file to infer its
+        schema from; it is read with the schema it was written with (kept in
+        memory during a build, and in the publish log once published)."""
         p = self.path(version, table)
-        schema = self._schemas.get((version, table))
-        if schema is None:
-            try:
-                return self.spark.read.parquet(p)
-            except Exception:
-                schema = self._stored_schema(version, table)
-        return read_written(self.spark, p, schema)
+        schema = self._schemas.get((version, table)) or self._logged_schema(version, table)
+        if schema is not None:
+            return read_written(self.spark, p, schema)
+        return self.spark.read.parquet(p)
 
-    def _schema_path(self, version: str, table: str) -> str:
-        return f"{self.root}/schemas/{version}/{table}"
-
-    def _stored_schema(self, version: str, table: str):
-        row = self.spark.read.text(self._schema_path(version, table)).first()
-        return StructType.fromJson(json.loads(row[0]))
+    def _logged_schema(self, version: str, table: str):
+        if not completed(self.spark, self.log_path):
+            return None
+        log = self.spark.read.parquet(self.log_path)
+        if "schemas" not in log.columns:
+            return None
+        row = log.where(F.col("version") == version).select(F.col("schemas")[table]).first()
+        return None if row is None or row[0] is None else StructType.fromJson(json.loads(row[0]))
 
     def publish(self, version: str, tables: Iterable[str]) -> None:
         """Make a fully written version current, in one append to the log."""
-        row = [(version, _dt.datetime.now(_dt.timezone.utc), sorted(tables))]
+        names = sorted(tables)
+        schemas = {t: self._schemas[(version, t)].json() for t in names if (version, t) in self._schemas}
+        row = [(version, _dt.datetime.now(_dt.timezone.utc), names, schemas)]
         log = self.spark.createDataFrame(
-            row, "version string, published_at timestamp, tables array<string>"
+            row, "version string, published_at timestamp, tables array<string>, schemas map<string,string>"
         )
         log.coalesce(1).write.mode("append").parquet(self.log_path)
 
