@@ -41,7 +41,7 @@ def flag_pipeline(num_features: int = 1 << 14) -> Pipeline:
             StringIndexer(inputCol="_school", outputCol="_school_ix", handleInvalid="keep"),
             OneHotEncoder(inputCol="_school_ix", outputCol="_school_vec", handleInvalid="keep"),
             VectorAssembler(inputCols=["_tfidf", "_school_vec", "_year"], outputCol="features"),
-            LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.0),
+            LogisticRegression(maxIter=20, regParam=1.0, elasticNetParam=0.0),
         ]
     )
 
@@ -54,7 +54,9 @@ def held_out_accuracy(clean: DataFrame, seed: int = 7) -> tuple[float, float]:
     """(model accuracy, majority-class accuracy) on a 20% held-out split of the
     records whose flag is known."""
     data = features_of(clean).where(F.col("label").isNotNull())
-    train_part, test_part = data.randomSplit([0.8, 0.2], seed=seed)
+    # A hash of the record key picks the held-out fifth, whatever the partitioning.
+    held = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in CLEAN_KEY]), F.lit(5)) == 0
+    train_part, test_part = data.where(~held), data.where(held)
     model = train(train_part)
     scored = model.transform(test_part)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
