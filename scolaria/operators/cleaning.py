@@ -89,23 +89,18 @@ def match_key_columns(nom: Column, prenom: Column, naissance: Column, annee: Col
 
 
 def match_keys_of_raw(rows: DataFrame, keep=("row_id",)) -> DataFrame:
-    """Match-key parts computed from raw cells (names cased, date and year parsed)."""
+    """Match-key parts computed from raw cells (names cased, date and year
+    parsed), next to the ``keep`` columns (which may include the raw cells)."""
     named = rows.select(
         *keep,
-        name_case(F.col("nom")).alias("nom"),
-        name_case(F.col("prenom")).alias("prenom"),
-        "date_naissance",
-        "annee",
-    )
-    parsed = parse_typed_cells(
-        named, {"date_naissance": parse_date, "annee": parse_integer}
-    )
-    return parsed.select(
-        *keep,
-        *[v.alias(k) for k, v in match_key_columns(
-            F.col("nom"), F.col("prenom"), F.col("date_naissance"), F.col("annee")
-        ).items()],
+        name_case(F.col("nom")).alias("_k_nom"),
+        name_case(F.col("prenom")).alias("_k_prenom"),
+        F.col("date_naissance").alias("_k_naissance"),
+        F.col("annee").alias("_k_annee"),
     )
+    parsed = parse_typed_cells(named, {"_k_naissance": parse_date, "_k_annee": parse_integer})
+    keys = match_key_columns(F.col("_k_nom"), F.col("_k_prenom"), F.col("_k_naissance"), F.col("_k_annee"))
+    return parsed.select(*keep, *[v.alias(k) for k, v in keys.items()])
 
 
 def with_match_keys(cleaned: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def approx_distinct_persons_of(rows: DataFrame) -> DataFrame:
     small = est.where(F.col("_est") < EXACT_BELOW).select("annee", "school")
     cond = [keyed["annee"].eqNullSafe(small["annee"]), keyed["school"].eqNullSafe(small["school"])]
     exact = (
-        keyed.join(F.broadcast(small), cond, "left_semi")
+        keyed.join(small, cond, "left_semi")
         .groupBy("annee", "school")
         .agg(F.count_distinct("_person").alias("_exact"))
     )

@@ -35,6 +35,7 @@ def files(spark, headers=REQUIRED_HEADERS):
 
 
 def test_three_lines_merge_into_one(spark):
+    # People, companies and dates in these tests are made up.
     rows = [
         dict(nom=" LE  GALL ", prenom="zoé", date_naissance="2000-02-03", annee="2020", matiere="Histoire",
              description_projet="abc", publie="non", entreprise="Acme"),
@@ -89,6 +90,7 @@ def test_dense_keys_are_dense_and_ordered(spark):
 
 
 def staging(spark, rows):
+    """Staging lines of one made-up person, changed per case."""
     full = []
     for i, r in enumerate(rows):
         base = dict(nom="Doe", prenom="Jo", date_naissance=dt.date(2000, 1, 1), annee=2020, nationalite="FR",
@@ -177,3 +179,29 @@ def test_audit_finds_planted_violations(spark):
     assert got["pk_fait_annee"] == 2
     assert got["fk_fait_annee_id_ecole"] == 1
     assert got["pk_dimension_etudiant"] == 0
+
+
+def test_incremental_load_equals_full_rebuild_on_attributes(spark, small):
+    from scolaria.plans.staging import load_staging_into
+    from scolaria.plans.warehouse import flatten
+    from scolaria.plans.warehouse_update import update_warehouse
+    from scolaria.sources.sheets import read_table
+
+    lines = read_table(spark, small, "staged_records")
+    run = new_run_dir(spark, "t_incremental")
+    staging_all = load_staging_into(spark, lines, f"{run}/ods")
+    is_new = F.coalesce(F.col("annee") >= 2021, F.lit(False))
+    old = staging_all.where(~is_new)
+    build = WarehouseBuild(spark, old, f"{run}/dwh")
+    tables = build.tables()
+    tables["subject_lists"] = build.subject_lists
+    before = {r["id_etudiant"]: tuple(r) for r in tables["dimension_etudiant"].collect()}
+    updated = update_warehouse(spark, tables, old, staging_all.where(is_new), f"{run}/dwh2")
+    full = WarehouseBuild(spark, staging_all, f"{run}/full").tables()
+
+    def attrs(t):
+        return sorted((tuple(r)[1:] for r in flatten(t).collect()), key=repr)
+
+    assert attrs(updated) == attrs(full)
+    after = {r["id_etudiant"]: tuple(r) for r in updated["dimension_etudiant"].collect()}
+    assert all(after[k] == v for k, v in before.items())

@@ -182,3 +182,32 @@ def test_review_sample_is_reproducible_and_within_bounds(spark, small):
 def test_published_flag_model_beats_nothing_worse_than_majority(spark, small):
     acc, base = impute.held_out_accuracy(clean_records_frame(spark, small))
     assert acc >= base - 0.1
+
+
+def test_match_weights_equal_pair_counting(spark, small):
+    from itertools import combinations
+
+    from scolaria.functions.text import clean_text
+    from scolaria.operators.cleaning import match_keys_of_raw
+    from scolaria.plans.match_weights import IDENTITY, OWN_KEY, match_weight_estimation
+    from scolaria.schema import RECORD_COLUMNS
+
+    rows = spark.read.parquet(f"{small}/sheet_rows.parquet")
+    keyed = match_keys_of_raw(rows, keep=("row_id",)).join(
+        rows.select("row_id", *[F.nullif(F.lower(clean_text(F.col(c))), F.lit("")).alias(c) for c in RECORD_COLUMNS]),
+        "row_id",
+    ).collect()
+    got = {r["column_name"]: r for r in match_weight_estimation(spark, small).collect()}
+    for c in ("nom", "ecole", "publie", "date_naissance"):
+        vals = [r for r in keyed if r[c] is not None]
+        agree = sum(1 for a, b in combinations(vals, 2) if a[c] == b[c])
+        pairs = len(vals) * (len(vals) - 1) // 2
+        assert abs(got[c]["u"] - agree / pairs) < 1e-12
+        block = [k for k in IDENTITY if k != OWN_KEY.get(c)]
+        groups = defaultdict(list)
+        for r in vals:
+            if all((r[k] != "") if k in ("key_nom", "key_prenom") else (r[k] is not None) for k in block):
+                groups[tuple(r[k] for k in block)].append(r[c])
+        agree = sum(sum(1 for x, y in combinations(g, 2) if x == y) for g in groups.values())
+        pairs = sum(len(g) * (len(g) - 1) // 2 for g in groups.values())
+        assert abs(got[c]["m"] - agree / pairs) < 1e-12
