@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from scolaria.plans import approx, impute, linkage, profiles
@@ -15,6 +18,13 @@ from scolaria.plans.star import staged_build
 from scolaria.storage import new_run_dir
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def small_and_odd(request, data_dir):
+    """The smallest scale and the odd tables (nulls, repeated rows and keys),
+    for checks whose brute force is linear in the rows."""
+    return os.path.join(data_dir, request.param)
+
+
 def fold(s):
     s = s or ""
     return "".join(c for c in unicodedata.normalize("NFKD", s) if not unicodedata.combining(c)).lower()
@@ -47,8 +57,8 @@ def edit1(a, b):
     return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
 
-def test_link_persons_matches_union_find(spark, small):
-    clean = clean_records_frame(spark, small).collect()
+def test_link_persons_matches_union_find(spark, small_and_odd):
+    clean = clean_records_frame(spark, small_and_odd).collect()
     rows = [r for r in clean if fold(r["nom"]) and fold(r["prenom"])]
     u = Union()
     hubs = defaultdict(list)
@@ -79,7 +89,7 @@ def test_link_persons_matches_union_find(spark, small):
         for i in members:
             r = rows[i]
             expected[(r["nom"], r["prenom"], r["date_naissance"], r["annee"], person, len(members))] += 1
-    got = Counter(tuple(r) for r in linkage.link_persons(clean_records_frame(spark, small),
+    got = Counter(tuple(r) for r in linkage.link_persons(clean_records_frame(spark, small_and_odd),
                                                           new_run_dir(spark, "t_link")).collect())
     assert got == expected
 
@@ -107,18 +117,18 @@ def test_fuzzy_clusters_match_brute_force(spark, small):
     assert got == expected
 
 
-def test_approx_distinct_persons_within_bounds(spark, small):
-    keys = match_keys(spark, small).join(
-        spark.read.parquet(f"{small}/sheet_rows.parquet").select("row_id", "ecole"), "row_id"
+def test_approx_distinct_persons_within_bounds(spark, small_and_odd):
+    keys = match_keys(spark, small_and_odd).join(
+        spark.read.parquet(f"{small_and_odd}/sheet_rows.parquet").select("row_id", "ecole"), "row_id"
     ).collect()
-    from scolaria.functions.text import clean_text  # noqa: F401  (same rule, applied in Spark below)
+    from scolaria.functions.text import clean_text
 
-    school = {r["row_id"]: r["s"] for r in spark.read.parquet(f"{small}/sheet_rows.parquet").select(
+    school = {r["row_id"]: r["s"] for r in spark.read.parquet(f"{small_and_odd}/sheet_rows.parquet").select(
         "row_id", clean_text(F.col("ecole")).alias("s")).collect()}
     exact = defaultdict(set)
     for r in keys:
         exact[(r["key_annee"], school[r["row_id"]])].add((r["key_nom"], r["key_prenom"], r["key_naissance"]))
-    got = {(r["annee"], r["school"]): r["persons"] for r in approx.approx_distinct_persons_by_year(spark, small).collect()}
+    got = {(r["annee"], r["school"]): r["persons"] for r in approx.approx_distinct_persons_by_year(spark, small_and_odd).collect()}
     assert set(got) == set(exact)
     for k, people in exact.items():
         n = len(people)
@@ -128,17 +138,17 @@ def test_approx_distinct_persons_within_bounds(spark, small):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_description_quantiles_within_rank_error(spark, small):
+def test_description_quantiles_within_rank_error(spark, small_and_odd):
     from scolaria.functions.parsing import parse_integer
     from scolaria.functions.text import clean_text
 
-    rows = spark.read.parquet(f"{small}/sheet_rows.parquet").select(
+    rows = spark.read.parquet(f"{small_and_odd}/sheet_rows.parquet").select(
         parse_integer(F.col("annee")).alias("a"), F.length(clean_text(F.col("description_projet"))).alias("n")
     ).where("n > 0").collect()
     per = defaultdict(list)
     for r in rows:
         per[r["a"]].append(r["n"])
-    got = {r["annee"]: r for r in approx.approx_description_length_quantiles(spark, small).collect()}
+    got = {r["annee"]: r for r in approx.approx_description_length_quantiles(spark, small_and_odd).collect()}
     for year, lengths in per.items():
         lengths.sort()
         n = len(lengths)
@@ -151,11 +161,11 @@ def test_description_quantiles_within_rank_error(spark, small):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_top_companies_are_exact_counts(spark, small):
-    got = approx.approx_top_companies(spark, small).collect()
+def test_top_companies_are_exact_counts(spark, small_and_odd):
+    got = approx.approx_top_companies(spark, small_and_odd).collect()
     from scolaria.functions.text import clean_text
 
-    cells = spark.read.parquet(f"{small}/sheet_rows.parquet").select(
+    cells = spark.read.parquet(f"{small_and_odd}/sheet_rows.parquet").select(
         F.lower(clean_text(F.col("entreprise"))).alias("a"), F.lower(clean_text(F.col("stage_entreprise"))).alias("b")
     ).collect()
     counts = Counter(v for r in cells for v in (r["a"], r["b"]) if v)
@@ -167,10 +177,10 @@ def test_top_companies_are_exact_counts(spark, small):
     assert all(c in names for c, n in counts.items() if n > 0.01 * total)
 
 
-def test_review_sample_is_reproducible_and_within_bounds(spark, small):
-    a = {tuple(r) for r in profiles.review_sample(spark, small, 0.2, 11).collect()}
-    b = {tuple(r) for r in profiles.review_sample(spark, small, 0.2, 11).collect()}
-    clean = clean_records_frame(spark, small).collect()
+def test_review_sample_is_reproducible_and_within_bounds(spark, small_and_odd):
+    a = {tuple(r) for r in profiles.review_sample(spark, small_and_odd, 0.2, 11).collect()}
+    b = {tuple(r) for r in profiles.review_sample(spark, small_and_odd, 0.2, 11).collect()}
+    clean = clean_records_frame(spark, small_and_odd).collect()
     assert a == b and a <= {tuple(r) for r in clean}
     per = Counter(r["ecole"] for r in clean)
     kept = Counter(r[5] for r in a)
