@@ -1,0 +1,58 @@
+"""Connected components of links between keys, as joins and grouped minima.
+
+Links are rewritten in rounds until each points straight at the smallest key of
+its component. A round has two steps. First every key's larger neighbours are
+tied to its smallest neighbour, then every key's smaller neighbours are. Both
+steps keep components whole, shorten chains by more than half, and never form
+pairs among the neighbours of a key that many others link to: such a key is
+reduced in map tasks first, and its links are rows of a join that adaptive
+execution can split. Each round is written to the shared folder, so a lost
+executor repeats one round at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scolaria.storage import new_run_dir, write_then_read
+
+
+def _tie_larger(links: DataFrame) -> DataFrame:
+    both = links.select("a", "b").union(links.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _tie_smaller(links: DataFrame) -> DataFrame:
+    """``links`` point from the larger key ``a`` to the smaller ``b``."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(key, component) for every key in ``links``, two columns of one comparable type.
+
+    ``component`` is the smallest key reachable. Links to nulls or to the key
+    itself are ignored; keys without links do not appear.
+    """
+    folder = new_run_dir(links.sparkSession, "components")
+    a, b = links.columns
+    clean = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("a") > F.col("b"))
+    )
+    current = write_then_read(clean.distinct(), f"{folder}/0")
+    digest, step = None, 0
+    while True:
+        mark = current.agg(
+            F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+        ).first()
+        if tuple(mark) == digest or mark[0] == 0:
+            break
+        digest, step = tuple(mark), step + 1
+        current = write_then_read(_tie_smaller(_tie_larger(current)), f"{folder}/{step}")
+    roots = current.select(F.col("b").alias("key")).distinct()
+    return current.select(F.col("a").alias("key"), F.col("b").alias("component")).union(
+        roots.select("key", F.col("key").alias("component"))
+    )
