@@ -30,7 +30,7 @@ SHARED, AGAIN, APART = 0, 1, 2
 CHARACTERS = (3, 4, 5)
 #: Labelled documents to learn from, at most; taken by a hash of their id.
 SAMPLE = 2500
-SIZE, EPOCHS, BATCH, RATE = 8, 12, 16, 4.0
+SIZE, EPOCHS, BATCH, RATE = 8, 6, 16, 4.0
 SEED = 7
 
 
@@ -95,8 +95,8 @@ class QualityModel:
     def train(cls, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> QualityModel:
         """Learn from documents given as buckets and their shares."""
         rng = np.random.default_rng(SEED)
-        vectors = rng.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE))
-        layer = np.zeros((SIZE, 2))
+        vectors = rng.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
+        layer = np.zeros((SIZE, 2), dtype=np.float32)
         steps, done = EPOCHS * -(-len(bags) // BATCH), 0
         for _ in range(EPOCHS):
             order = rng.permutation(len(bags))
