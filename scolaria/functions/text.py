@@ -52,6 +52,7 @@ def _particle_pattern(initial: str, tails: list[str]) -> str:
 # initcap (which capitalises after a space) capitalises every run; U+FDD0 is a
 # Unicode noncharacter, never found in text.
 _RUN_MARK = "\ufdd0 "
+_SHARP_S = "\ufdd1"
 
 
 def name_case(c: Column | str, particles: tuple[str, ...] = NAME_PARTICLES) -> Column:
@@ -61,8 +62,9 @@ def name_case(c: Column | str, particles: tuple[str, ...] = NAME_PARTICLES) -> C
     JEAN-PIERRE -> Jean-Pierre, D'ARC -> d'Arc, DE LA TOUR -> de la Tour.
     """
     lowered = F.lower(clean_text(c))
-    marked = F.regexp_replace(lowered, r"(?<=\P{L})(?=\p{L})", _RUN_MARK)
-    out = F.replace(F.initcap(marked), F.lit(_RUN_MARK), F.lit(""))
+    # ß has no capital of one letter, so it stands aside while words are capitalised.
+    marked = F.translate(F.regexp_replace(lowered, r"(?<=\P{L})(?=\p{L})", _RUN_MARK), "ß", _SHARP_S)
+    out = F.translate(F.replace(F.initcap(marked), F.lit(_RUN_MARK), F.lit("")), _SHARP_S, "ß")
     # After capitalisation a particle reads "De", "La", ...: only its first letter
     # differs from the lower-case form, so one replacement per initial suffices.
     by_initial: dict[str, list[str]] = {}

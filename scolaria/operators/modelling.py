@@ -2,11 +2,11 @@
 and insert-if-absent.
 
 Lookups are left joins where each key part is either strict (null never
-matches) or null-safe (null matches null). Rows that cannot match — a strict
-part is null — skip the join and get a null key directly: a null key is the
-usual hot key (a third of all rows may lack an employer), and this keeps it
-out of the shuffle. An all-null tuple under null-safe keys is the other hot
-key; it resolves to at most one dimension member, looked up once.
+matches) or null-safe (null matches null). A lookup is one join. Rows that
+cannot match, because a strict part is null, are often a third of all rows with
+one key; a further key column gives each of them a value that no member has,
+which spreads them over all tasks. Other hot keys are left to adaptive
+execution, which splits them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Values over which rows without a possible match are spread.
+SPREAD = 10_000
+
+
 def _eq(left: Column, right: Column, null_safe: bool) -> Column:
     return left.eqNullSafe(right) if null_safe else (left == right)
 
@@ -35,48 +39,18 @@ def lookup_key(
     unmatched rows keep a null key; with ``"inner"`` they are dropped. Several
     matching members give several rows.
     """
-    strict = [r for r, _, ns in on if not ns]
-    safe = [r for r, _, ns in on if ns]
-    renamed = dim.select(
-        F.col(key).alias("_lk_key"), *[F.col(d).alias(f"_lk_{i}") for i, (_, d, _) in enumerate(on)]
+    member = dim.select(
+        F.col(key).alias("_lk_key"), *[F.col(d).alias(f"_lk_{i}") for i, (_, d, _) in enumerate(on)],
+        F.lit(0).alias("_lk_spread"),
     )
-    cond = reduce(
-        lambda a, b: a & b,
-        [_eq(F.col(r), F.col(f"_lk_{i}"), ns) for i, (r, _, ns) in enumerate(on)],
+    strict = [F.col(r).isNull() for r, _, null_safe in on if not null_safe]
+    cannot_match = reduce(lambda a, b: a | b, strict, F.lit(False))
+    spread = F.when(cannot_match, F.lit(1) + F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).otherwise(0)
+    same = [_eq(F.col(r), F.col(f"_lk_{i}"), True) for i, (r, _, _) in enumerate(on)]
+    joined = rows.withColumn("_spread", spread.cast("int")).join(
+        member, reduce(lambda a, b: a & b, same, F.col("_spread") == F.col("_lk_spread")), how
     )
-    cannot_match = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in strict], F.lit(False))
-    all_null_safe = (
-        reduce(lambda a, b: a & b, [F.col(c).isNull() for c in safe]) if safe and not strict else None
-    )
-
-    def joined(part: DataFrame) -> DataFrame:
-        j = part.join(renamed, cond, how)
-        return j.withColumn(key, F.col("_lk_key")).drop(
-            "_lk_key", *[f"_lk_{i}" for i in range(len(on))]
-        )
-
-    pieces = []
-    if strict:
-        pieces.append(joined(rows.where(~cannot_match)))
-        if how == "left":
-            pieces.append(rows.where(cannot_match).withColumn(key, F.lit(None).cast("long")))
-    elif all_null_safe is not None:
-        # The all-null tuple is at most one member of a distinct dimension: read
-        # its key once and attach it as a literal, so the hot rows never shuffle.
-        member = renamed.where(
-            reduce(lambda a, b: a & b, [F.col(f"_lk_{i}").isNull() for i in range(len(on))])
-        ).select("_lk_key").take(2)
-        if len(member) > 1:
-            raise ValueError(f"dimension holds the all-null tuple twice under key {key}")
-        nulls = rows.where(all_null_safe)
-        if member:
-            pieces.append(nulls.withColumn(key, F.lit(member[0][0]).cast("long")))
-        elif how == "left":
-            pieces.append(nulls.withColumn(key, F.lit(None).cast("long")))
-        pieces.append(joined(rows.where(~all_null_safe)))
-    else:
-        pieces.append(joined(rows))
-    return reduce(lambda a, b: a.unionByName(b), pieces)
+    return joined.select(*rows.columns, F.col("_lk_key").alias(key))
 
 
 def split_list(c: Column | str, sep_pattern: str = r"\s*;\s*") -> Column:

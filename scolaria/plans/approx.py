@@ -1,8 +1,7 @@
 """Approximate statistics over the raw sheet lines.
 
-Sketches keep these one-pass and mergeable: HyperLogLog for distinct people,
-a quantile summary for description lengths. Small groups, where a relative
-error is most visible, are counted exactly.
+Description lengths use a mergeable quantile summary. People and companies are
+counted exactly: one grouped count reads the table once, as a sketch would.
 """
 
 from __future__ import annotations
@@ -12,35 +11,16 @@ from pyspark.sql import functions as F
 
 from scolaria.functions.text import clean_text
 from scolaria.operators.cleaning import match_keys_of_raw
-from scolaria.operators.layout import spread
 from scolaria.sources.sheets import read_table
 
-EXACT_BELOW = 200  # groups whose estimate is under this are recounted exactly
-
 
 def approx_distinct_persons_of(rows: DataFrame) -> DataFrame:
-    keyed = match_keys_of_raw(spread(rows.select("row_id", "nom", "prenom", "date_naissance", "annee", "ecole")), keep=("row_id", "ecole"))
+    keyed = match_keys_of_raw(rows.select("row_id", "nom", "prenom", "date_naissance", "annee", "ecole"), keep=("row_id", "ecole"))
     keyed = keyed.select(
         F.col("key_annee").alias("annee"), clean_text(F.col("ecole")).alias("school"),
         F.struct("key_nom", "key_prenom", "key_naissance").alias("_person"),
     )
-    est = keyed.groupBy("annee", "school").agg(
-        F.approx_count_distinct("_person", 0.01).alias("_est")
-    )
-    small = est.where(F.col("_est") < EXACT_BELOW).select("annee", "school")
-    cond = [keyed["annee"].eqNullSafe(small["annee"]), keyed["school"].eqNullSafe(small["school"])]
-    exact = (
-        keyed.join(small, cond, "left_semi")
-        .groupBy("annee", "school")
-        .agg(F.count_distinct("_person").alias("_exact"))
-    )
-    j = est.join(
-        exact, [est["annee"].eqNullSafe(exact["annee"]), est["school"].eqNullSafe(exact["school"])], "left"
-    )
-    return j.select(
-        est["annee"], est["school"],
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("persons"),
-    )
+    return keyed.groupBy("annee", "school").agg(F.count_distinct("_person").alias("persons"))
 
 
 def approx_distinct_persons_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +34,7 @@ def approx_description_length_quantiles(spark: SparkSession, tables_dir: str) ->
     from scolaria.functions.parsing import parse_integer
     from scolaria.operators.cleaning import parse_typed_cells
 
-    rows = parse_typed_cells(spread(rows), {"annee": parse_integer})
+    rows = parse_typed_cells(rows, {"annee": parse_integer})
     lengths = rows.select("annee", F.length(clean_text(F.col("description_projet"))).alias("_len")).where(
         F.col("_len") > 0
     )
@@ -72,7 +52,7 @@ def approx_top_companies(spark: SparkSession, tables_dir: str, k: int = 20) -> D
     Counts are exact: a grouped count with map-side combining is one shuffle
     of distinct names, and the top k is taken per partition before merging.
     """
-    rows = spread(read_table(spark, tables_dir, "sheet_rows").select("entreprise", "stage_entreprise"))
+    rows = read_table(spark, tables_dir, "sheet_rows").select("entreprise", "stage_entreprise")
     mentions = rows.select(
         F.explode(F.array(F.lower(clean_text("entreprise")), F.lower(clean_text("stage_entreprise")))).alias("company")
     ).where(F.length("company") > 0)

@@ -14,14 +14,13 @@ from scolaria.functions.parsing import parse_boolean, parse_date, parse_integer
 from scolaria.functions.text import clean_text, name_case
 from scolaria.operators.cleaning import fill_from, match_keys_of_raw, parse_typed_cells, repair_interval
 from scolaria.schema import DATE_COLUMNS, TEXT_COLUMNS
-from scolaria.operators.layout import spread
 from scolaria.sources.sheets import read_table
 
 
 def _rows(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The needed columns of the sheet lines, spread over the cores if the scan is narrow."""
     rows = read_table(spark, tables_dir, "sheet_rows")
-    return spread(rows.select(*columns) if columns else rows)
+    return rows.select(*columns) if columns else rows
 
 
 def clean_text_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

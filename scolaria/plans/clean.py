@@ -18,7 +18,6 @@ from scolaria.functions import sql_expressions as q
 from scolaria.functions.formatting import format_boolean, format_date
 from scolaria.operators.cleaning import clean_cells, with_match_keys
 from scolaria.operators.consolidation import RECORD_RULES, consolidate
-from scolaria.operators.layout import spread
 from scolaria.schema import DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS, REQUIRED_HEADERS
 from scolaria.sources.files import as_csv_text, write_csv, write_json_document
 from scolaria.sources.sheets import accepted_rows, read_table, validate_files
@@ -28,7 +27,7 @@ from scolaria.storage import new_run_dir
 def cleaned_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Accepted sheet lines with cleaned cells, source order and match key."""
     lines = accepted_rows(rows, files).select("_ord", "file_id", "row_id", *RECORD_COLUMNS)
-    return with_match_keys(clean_cells(spread(lines)))
+    return with_match_keys(clean_cells(lines))
 
 
 def consolidate_records(lines: DataFrame, keep_keys: bool = False) -> DataFrame:

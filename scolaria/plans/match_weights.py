@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from scolaria.functions.text import clean_text
 from scolaria.operators.cleaning import match_keys_of_raw
-from scolaria.operators.layout import spread
 from scolaria.plans.profiles import unpivot
 from scolaria.schema import RECORD_COLUMNS
 from scolaria.sources.sheets import read_table
@@ -40,7 +39,7 @@ def _present(key: str):
 
 
 def _pairs(c: str):
-    return F.col(c) * (F.col(c) - 1) / 2
+    return F.col(c).cast("double") * (F.col(c) - 1) / 2
 
 
 def agreement_rates(cells: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -55,7 +54,7 @@ def agreement_rates(cells: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def match_weights_of(rows: DataFrame) -> DataFrame:
-    lines = match_keys_of_raw(spread(rows.select("row_id", *RECORD_COLUMNS)), keep=("row_id", *RECORD_COLUMNS))
+    lines = match_keys_of_raw(rows.select("row_id", *RECORD_COLUMNS), keep=("row_id", *RECORD_COLUMNS))
     # Values compared after white space and case are normalised; empty means absent.
     cells = unpivot(lines, RECORD_COLUMNS, keep=IDENTITY).withColumn(
         "value", F.nullif(F.lower(clean_text(F.col("value"))), F.lit(""))

@@ -16,7 +16,6 @@ from scolaria.functions.parsing import parse_boolean, parse_date, parse_integer
 from scolaria.functions.text import clean_text, fold_accents, name_case, trim_white_space
 from scolaria.operators.cleaning import parse_typed_cells
 from scolaria.operators.consolidation import first_non_null
-from scolaria.operators.layout import spread
 from scolaria.plans.clean import cleaned_lines, clean_records_frame
 from scolaria.schema import CLEAN_KEY, DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS
 from scolaria.sources.sheets import accepted_rows, read_table
@@ -29,7 +28,7 @@ def unpivot(df: DataFrame, columns, keep=()) -> DataFrame:
 
 
 def column_null_profile_of(rows: DataFrame) -> DataFrame:
-    cells = unpivot(spread(rows.select(*RECORD_COLUMNS)), RECORD_COLUMNS).withColumn(
+    cells = unpivot(rows.select(*RECORD_COLUMNS), RECORD_COLUMNS).withColumn(
         "_clean", clean_text(F.col("value"))
     )
     return cells.groupBy("column_name").agg(
@@ -51,7 +50,7 @@ def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_format_profile_of(rows: DataFrame) -> DataFrame:
     from scolaria.functions.parsing import date_format_name
 
-    cells = unpivot(spread(rows.select(*DATE_COLUMNS)), DATE_COLUMNS).where(F.col("value").isNotNull())
+    cells = unpivot(rows.select(*DATE_COLUMNS), DATE_COLUMNS).where(F.col("value").isNotNull())
     trimmed = cells.withColumn("value", trim_white_space(F.col("value")))
     return (
         trimmed.withColumn("date_format", date_format_name(F.col("value"), trimmed=True))
@@ -86,13 +85,15 @@ def late_rows_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = parse_typed_cells(
         read_table(spark, tables_dir, "sheet_rows").select("annee", "loaded_at"), {"annee": parse_integer}
     ).where(F.col("annee").isNotNull())
-    deadline = F.make_timestamp(F.col("annee") + 1, F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    # A typed year may be any number; one without a deadline is not late.
+    deadline = F.try_make_timestamp(F.try_add(F.col("annee"), F.lit(1)), F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = rows.withColumn("_deadline", deadline).where(F.col("loaded_at") >= F.col("_deadline"))
     days = F.floor(
         (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("_deadline"))) / F.lit(86_400_000_000)
     )
+    utc_day = F.floor(F.unix_micros(F.col("loaded_at")) / F.lit(86_400_000_000)).cast("int")
     return late.groupBy(
-        "annee", F.year(F.from_utc_timestamp(F.col("loaded_at"), "UTC")).alias("load_year")
+        "annee", F.year(F.date_add(F.lit("1970-01-01").cast("date"), utc_day)).alias("load_year")
     ).agg(F.count(F.lit(1)).alias("late_rows"), F.max(days).cast("long").alias("max_days_late"))
 
 
@@ -103,7 +104,7 @@ def file_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "nom", "prenom", "annee", "publie", *DATE_COLUMNS
     )
     parsers = {"annee": parse_integer, "publie": parse_boolean, **{c: parse_date for c in DATE_COLUMNS}}
-    trimmed = spread(rows).withColumns({c: trim_white_space(F.col(c)) for c in parsers})
+    trimmed = rows.withColumns({c: trim_white_space(F.col(c)) for c in parsers})
     parsed = trimmed.withColumns({f"_p_{c}": f(F.col(c), trimmed=True) for c, f in parsers.items()})
 
     def bad(c: str):
@@ -257,7 +258,7 @@ def review_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 def name_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spellings of each folded name across raw rows."""
-    rows = spread(read_table(spark, tables_dir, "sheet_rows").select("nom", "prenom"))
+    rows = read_table(spark, tables_dir, "sheet_rows").select("nom", "prenom")
     c = rows.select(
         clean_text("nom").alias("nom"), clean_text("prenom").alias("prenom"),
         name_case("nom").alias("_cn"), name_case("prenom").alias("_cp"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from scolaria.functions import sql_expressions as q
 from scolaria.functions.parsing import strict_boolean, strict_date, strict_integer
 from scolaria.functions.text import null_sentinels
-from scolaria.operators.layout import spread
 from scolaria.schema import CAST_CHECK_ORDER, RECORD_COLUMNS, STAGING_TYPES
 from scolaria.sources.sheets import read_table
 from scolaria.sources.tables import TableStore
@@ -39,7 +38,7 @@ def check_input(lines: DataFrame, columns=RECORD_COLUMNS) -> None:
 
 def sentinel_nulls(lines: DataFrame, key: str = "line_no") -> DataFrame:
     """key and the 17 text columns with null sentinels turned into nulls."""
-    return spread(lines.select(key, *RECORD_COLUMNS)).select(
+    return lines.select(key, *RECORD_COLUMNS).select(
         key, *[null_sentinels(c).alias(c) for c in RECORD_COLUMNS]
     )
 
@@ -137,7 +136,7 @@ def null_sentinel_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strict_booleans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """publie of clean export lines read as exactly True or False."""
-    lines = spread(read_table(spark, tables_dir, "staged_records").select("line_no", "publie"))
+    lines = read_table(spark, tables_dir, "staged_records").select("line_no", "publie")
     return lines.select("line_no", strict_boolean(F.col("publie")).alias("publie"))
 
 

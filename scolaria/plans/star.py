@@ -30,39 +30,41 @@ def staged_build(spark: SparkSession, tables_dir: str, job: str) -> WarehouseBui
 
 def dim_employer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employer dimension: distinct hire date, company and country."""
-    return staged_build(spark, tables_dir, "dim_employer").employers
+    return staged_build(spark, tables_dir, "dim_employer").replace("dimension_employe")
 
 
 def dim_student(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Student dimension: distinct names, birth date, nationality and employer key."""
-    return staged_build(spark, tables_dir, "dim_student").students
+    return staged_build(spark, tables_dir, "dim_student").replace("dimension_etudiant")
 
 
 def dim_school(spark: SparkSession, tables_dir: str) -> DataFrame:
     """School dimension: distinct non-empty school names."""
-    return staged_build(spark, tables_dir, "dim_school").schools
+    return staged_build(spark, tables_dir, "dim_school").replace("dimension_ecole")
 
 
 def dim_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project dimension: distinct name, description and published flag."""
-    return staged_build(spark, tables_dir, "dim_project").projects
+    return staged_build(spark, tables_dir, "dim_project").replace("dimension_projet")
 
 
 def dim_internship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Internship dimension: distinct country, company and period."""
-    return staged_build(spark, tables_dir, "dim_internship").internships
+    return staged_build(spark, tables_dir, "dim_internship").replace("dimension_info_stage")
 
 
 def dim_subject_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject list per student-year, with its key and the student-year map."""
     b = staged_build(spark, tables_dir, "dim_subject_list")
-    b.subjects  # writes dimension_matiere (id_matiere, nom_matiere)
+    b.replace("dimension_matiere")
     return b.subject_lists.select("id_matiere", "nom_matiere", "id_etudiant", "annee")
 
 
 def fact_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly fact, laid out by year and sorted by student."""
-    return staged_build(spark, tables_dir, "fact_year").facts
+    return staged_build(spark, tables_dir, "fact_year").replace("fait_annee").select(
+        "id_template", "annee", "id_ecole", "id_stage", "id_etudiant", "id_projet", "id_matiere"
+    )
 
 
 def published_build(spark: SparkSession, tables_dir: str, job: str) -> WarehouseBuild:
