@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scolaria.llm.graph import components
+from scolaria.operators.links import linked_groups
 from scolaria.storage import new_run_dir, write_then_read
 
 BITS = 64
@@ -103,7 +103,7 @@ def near_duplicate_groups(
     distinct = write_then_read(
         prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), f"{folder}/distinct"
     )
-    linked = components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    linked = linked_groups(linked_fingerprints(distinct.select("fingerprint"), max_bits))
     grouped = distinct.join(linked, distinct["fingerprint"] == linked["key"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
