@@ -79,10 +79,15 @@ def _counts(text: str | None) -> dict:
     return {"buckets": used.astype("<u4").tobytes(), "shares": share.astype("<f4").tobytes()}
 
 
-@F.arrow_udf("struct<buckets:binary,shares:binary>")
-def hashed_counts(texts: pa.Array) -> pa.Array:
-    kind = pa.struct([("buckets", pa.binary()), ("shares", pa.binary())])
-    return pa.array([_counts(t.as_py()) for t in texts], type=kind)
+def hashed_counts(text: Column) -> Column:
+    """Buckets and shares of each text of a column."""
+
+    @F.arrow_udf("struct<buckets:binary,shares:binary>")
+    def counts(texts: pa.Array) -> pa.Array:
+        kind = pa.struct([("buckets", pa.binary()), ("shares", pa.binary())])
+        return pa.array([_counts(t.as_py()) for t in texts], type=kind)
+
+    return counts(text)
 
 
 @dataclass
@@ -146,7 +151,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     rows = (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
-        .select("doc_id", "quality", hashed_counts("text").alias("bag"))
+        .select("doc_id", "quality", hashed_counts(F.col("text")).alias("bag"))
         .select("doc_id", "quality", "bag.*")
         .collect()
     )

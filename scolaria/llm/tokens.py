@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 #: How the tokenizer splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts encoded together, in bytes: more of them share more parts.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 
 
 class TextEncoder:
