@@ -24,7 +24,7 @@ def approx_distinct_persons_of(rows: DataFrame) -> DataFrame:
 
 
 def approx_distinct_persons_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct people per year and school (exact for small groups)."""
+    """Distinct people per year and school, counted exactly."""
     return approx_distinct_persons_of(read_table(spark, tables_dir, "sheet_rows"))
 
 

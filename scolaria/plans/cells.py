@@ -18,7 +18,7 @@ from scolaria.sources.sheets import read_table
 
 
 def _rows(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The needed columns of the sheet lines, spread over the cores if the scan is narrow."""
+    """The needed columns of the sheet lines."""
     rows = read_table(spark, tables_dir, "sheet_rows")
     return rows.select(*columns) if columns else rows
 
