@@ -17,29 +17,41 @@ from pyspark.sql import functions as F
 
 from scolaria.storage import write_then_read
 
+#: Characters of a text that decide its range. Ranges are found from a sample of
+#: rows on the driver, which so never holds whole texts.
+RANGE_CHARS = 100
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+def _range_part(df: DataFrame, column: str) -> Column:
+    """What decides a row's range: a text sorts as its start does, or within it."""
+    c = F.col(column)
+    return F.substring(c, 1, RANGE_CHARS) if dict(df.dtypes)[column] == "string" else c
+
+
 def dense_keys(
     df: DataFrame,
     key: str,
     work_path: str,
-    order: Sequence[Column] | None = None,
+    order: Sequence[str] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with ``key`` numbering its rows 1..n without gaps.
 
     Without ``order`` the existing partitioning is kept (after a distinct or
     aggregate, no extra shuffle) and which row gets which number is open. With
-    ``order`` the rows are range-partitioned and sorted, so keys follow it.
+    ``order`` (column names, ascending, nulls last) the rows are range-partitioned
+    and sorted, so keys follow it.
     The tagged rows are written to ``work_path``, which must be a shared folder.
     """
     spark: SparkSession = df.sparkSession
     staged = df
     if order:
         # Without an explicit count, adaptive execution may merge small ranges.
-        ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-        staged = ranged.sortWithinPartitions(*order)
+        ranges = [F.asc_nulls_last(_range_part(df, c)) for c in order]
+        ranged = df.repartitionByRange(partitions, *ranges) if partitions else df.repartitionByRange(*ranges)
+        staged = ranged.sortWithinPartitions(*[F.asc_nulls_last(c) for c in order])
     tagged = staged.withColumns(
         {"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
     )

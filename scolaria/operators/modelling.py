@@ -89,6 +89,6 @@ def insert_if_absent(
 
     new = candidates.select(name).distinct().join(existing.select(name), name, "left_anti")
     top = existing.agg(F.max(key)).first()[0] or 0
-    numbered = dense_keys(new, "_rank", work_path, order=[F.col(name)])
+    numbered = dense_keys(new, "_rank", work_path, order=[name])
     added = numbered.select((F.lit(top) + F.col("_rank")).cast("long").alias(key), name)
     return existing.select(key, name).unionByName(added)

@@ -87,12 +87,19 @@ def audit(tables: dict[str, DataFrame], staging: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), checks)
 
 
-def blocking_violations(tables: dict[str, DataFrame], staging: DataFrame) -> dict[str, int]:
-    """Integrity checks with violations (the data checks never block)."""
-    rows = audit(tables, staging).where(~F.col("check_name").isin(*DATA_CHECKS)).collect()
+def blocking_violations(report: DataFrame) -> dict[str, int]:
+    """An audit's integrity checks with violations (the data checks never block)."""
+    rows = report.where(~F.col("check_name").isin(*DATA_CHECKS)).collect()
     return {r["check_name"]: r["violations"] for r in rows if r["violations"]}
 
 
+def require_integrity(report: DataFrame) -> None:
+    """Raise unless all integrity checks of an audit passed."""
+    bad = blocking_violations(report)
+    if bad:
+        raise RuntimeError(f"warehouse audit failed, not published: {bad}")
+
+
 # Reference SQL (DuckDB, with each table as a view under its name).
 def _check_constraints_sql() -> str:
     from scolaria.plans.warehouse import warehouse_sql

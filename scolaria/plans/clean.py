@@ -21,7 +21,7 @@ from scolaria.operators.consolidation import RECORD_RULES, consolidate
 from scolaria.schema import DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS, REQUIRED_HEADERS
 from scolaria.sources.files import as_csv_text, write_csv, write_json_document
 from scolaria.sources.sheets import accepted_rows, read_table, validate_files
-from scolaria.storage import new_run_dir
+from scolaria.storage import completed, new_run_dir
 
 
 def cleaned_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -88,7 +88,10 @@ class CleaningOutputs:
 
 
 def run_cleaning(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> CleaningOutputs:
-    """Run the cleaning stage and write its four outputs into ``run_dir``."""
+    """Run the cleaning stage and write its four outputs into ``run_dir``.
+
+    Outputs that an earlier, stopped run of this folder finished are kept.
+    """
     run_dir = run_dir or new_run_dir(spark, "clean_records")
     out = CleaningOutputs(
         run_dir,
@@ -99,13 +102,16 @@ def run_cleaning(spark: SparkSession, tables_dir: str, run_dir: str | None = Non
     )
     rows = read_table(spark, tables_dir, "sheet_rows")
     files = read_table(spark, tables_dir, "sheet_files")
-    validate_files(files, rows).where(F.col("status") != "ok").write.mode("overwrite").parquet(
-        out.rejected_files
-    )
-    clean_sheet_rows(rows, files).write.mode("overwrite").parquet(out.clean_table)
+    if not completed(spark, out.rejected_files):
+        rejected = validate_files(files, rows).where(F.col("status") != "ok")
+        rejected.write.mode("overwrite").parquet(out.rejected_files)
+    if not completed(spark, out.clean_table):
+        clean_sheet_rows(rows, files).write.mode("overwrite").parquet(out.clean_table)
     clean = spark.read.parquet(out.clean_table)
-    write_csv(clean_csv_text(clean), out.clean_csv)
-    write_json_document(quality_report_of(clean), out.quality_report)
+    if not completed(spark, out.clean_csv):
+        write_csv(clean_csv_text(clean), out.clean_csv)
+    if not completed(spark, out.quality_report):
+        write_json_document(quality_report_of(clean), out.quality_report)
     return out
 
 

@@ -18,7 +18,7 @@ from scolaria.plans.warehouse import WarehouseBuild, flatten
 from scolaria.schema import WAREHOUSE_TABLES
 from scolaria.sources.files import as_csv_text, write_csv
 from scolaria.sources.sheets import read_table
-from scolaria.storage import new_run_dir
+from scolaria.storage import completed, new_run_dir
 
 
 def staged_build(spark: SparkSession, tables_dir: str, job: str) -> WarehouseBuild:
@@ -70,7 +70,7 @@ def fact_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_build(spark: SparkSession, tables_dir: str, job: str) -> WarehouseBuild:
     b = staged_build(spark, tables_dir, job)
     b.tables()
-    b.publish(audit=True)
+    b.publish()
     return b
 
 
@@ -93,11 +93,13 @@ def star_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_tables(tables: dict[str, DataFrame], flat: DataFrame, out_dir: str) -> DataFrame:
     """Write each table and the flat view as CSV (a folder of part files named
-    ``<table>.csv``); return file_name and data rows written."""
+    ``<table>.csv``); return file_name and data rows written. Files that a
+    stopped run finished in ``out_dir`` are kept."""
     results = []
     for name, df in list(tables.items()) + [("dwh_flat", flat)]:
         path = f"{out_dir}/{name}.csv"
-        write_csv(as_csv_text(df, bool_null=""), path)
+        if not completed(df.sparkSession, path):
+            write_csv(as_csv_text(df, bool_null=""), path)
         written = df.sparkSession.read.option("header", True).option("multiLine", True).option(
             "escape", '"'
         ).csv(path)

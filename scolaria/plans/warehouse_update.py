@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scolaria.operators.keys import dense_keys
+from scolaria.plans.audit import audit, require_integrity
 from scolaria.plans.staging import load_staging_into
 from scolaria.plans.warehouse import (
     WarehouseBuild,
@@ -52,7 +53,7 @@ def extend(existing: DataFrame, candidates: DataFrame, key: str, natural: list[s
     cand = candidates.select(*natural).distinct()
     new = cand.join(existing.select(*natural), _same(cand, existing.select(*natural), natural), "left_anti")
     top = existing.agg(F.max(key)).first()[0] or 0
-    numbered = dense_keys(new, "_rank", work, order=[F.asc_nulls_last(c) for c in natural])
+    numbered = dense_keys(new, "_rank", work, order=natural)
     added = numbered.select((F.lit(top) + F.col("_rank")).cast("long").alias(key), *natural)
     return existing.select(key, *natural).unionByName(added)
 
@@ -101,7 +102,7 @@ def update_warehouse(
     )
     fresh = lists.join(old_lists.select(*pair), pair, "left_anti")
     top = old_lists.agg(F.max("id_matiere")).first()[0] or 0
-    numbered = dense_keys(fresh, "_rank", f"{work}/m", order=[F.col("id_etudiant"), F.col("annee")])
+    numbered = dense_keys(fresh, "_rank", f"{work}/m", order=["id_etudiant", "annee"])
     added = numbered.select(
         (F.lit(top) + F.col("_rank")).cast("long").alias("id_matiere"), "nom_matiere", "id_etudiant", "annee"
     )
@@ -113,6 +114,7 @@ def update_warehouse(
     )
     key, nat = NATURAL["fait_annee"]
     keep("fait_annee", extend(tables["fait_annee"], facts, key, nat, f"{work}/f"))
+    require_integrity(audit(out, old_staging.unionByName(new_staging)))
     store.publish(version, list(out))
     return out
 
@@ -129,7 +131,7 @@ def incremental_warehouse_load(spark: SparkSession, tables_dir: str, first_new_y
     build = WarehouseBuild(spark, old, f"{run}/dwh")
     tables = build.tables()
     tables["subject_lists"] = build.subject_lists
-    build.publish(audit=True)
+    build.publish()
     updated = update_warehouse(spark, tables, old, new, f"{run}/dwh_updated")
     parts = [
         updated[t].agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")

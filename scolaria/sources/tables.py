@@ -54,19 +54,28 @@ class TableStore:
         p = self.path(version, table)
         if resume and self.is_written(version, table):
             return self.read_version(version, table)
-        out = write_then_read(df, p, list(partition_by))
+        partition_by = list(partition_by)
+        if partition_by:
+            # Without rows such a table has no file at all, so its schema is kept beside it.
+            schema = self.spark.createDataFrame([(df.schema.json(),)], "schema string")
+            schema.coalesce(1).write.mode("overwrite").text(f"{p}_schema")
+        out = write_then_read(df, p, partition_by)
         self._schemas[(version, table)] = df.schema
         return out
 
     def read_version(self, version: str, table: str) -> DataFrame:
         """A committed table. An empty table has no data file to infer its
         schema from; it is read with the schema it was written with (kept in
-        memory during a build, and in the publish log once published)."""
-        p = self.path(version, table)
-        schema = self._schemas.get((version, table)) or self._logged_schema(version, table)
-        if schema is not None:
-            return read_written(self.spark, p, schema)
-        return self.spark.read.parquet(p)
+        memory during a build, beside the table, and in the publish log)."""
+        return read_written(self.spark, self.path(version, table), self.schema_of(version, table))
+
+    def schema_of(self, version: str, table: str) -> StructType | None:
+        """The schema a table was written with; None where its files alone tell it."""
+        known = self._schemas.get((version, table)) or self._logged_schema(version, table)
+        beside = f"{self.path(version, table)}_schema"
+        if known is None and completed(self.spark, beside):
+            known = StructType.fromJson(json.loads(self.spark.read.text(beside).first()[0]))
+        return known
 
     def _logged_schema(self, version: str, table: str):
         if not completed(self.spark, self.log_path):

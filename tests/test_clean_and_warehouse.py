@@ -84,7 +84,7 @@ def test_quality_report(spark):
 
 def test_dense_keys_are_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")).repartition(13)
-    keyed = dense_keys(df, "k", new_run_dir(spark, "test_keys"), order=[F.col("v")]).collect()
+    keyed = dense_keys(df, "k", new_run_dir(spark, "test_keys"), order=["v"]).collect()
     assert sorted(r["k"] for r in keyed) == list(range(1, 1001))
     assert all(r["k"] == r["v"] + 1 for r in keyed)
 
