@@ -85,8 +85,9 @@ def late_rows_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = parse_typed_cells(
         read_table(spark, tables_dir, "sheet_rows").select("annee", "loaded_at"), {"annee": parse_integer}
     ).where(F.col("annee").isNotNull())
-    # A typed year may be any number; one without a deadline is not late.
-    deadline = F.try_make_timestamp(F.try_add(F.col("annee"), F.lit(1)), F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    # A typed year may be any number; one beyond what a timestamp holds has no deadline.
+    following = F.when(F.abs(F.col("annee").cast("long")) < 200_000, F.col("annee") + 1)
+    deadline = F.try_make_timestamp(following, F.lit(4), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = rows.withColumn("_deadline", deadline).where(F.col("loaded_at") >= F.col("_deadline"))
     days = F.floor(
         (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("_deadline"))) / F.lit(86_400_000_000)
