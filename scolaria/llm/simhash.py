@@ -14,7 +14,9 @@ cost no more than one document. Documents without words share fingerprint zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +70,26 @@ def _masks(width: int, radius: int) -> list[int]:
     return [sum(1 << i for i in c) for r in range(radius + 1) for c in combinations(range(width), r)]
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
+def _probe(segment: int, value: Column, mask: Column) -> Column:
+    return F.struct(F.lit(segment).alias("segment"), value.bitwiseXOR(mask).alias("value"))
+
+
+def segment_count(n: int, max_bits: int) -> int:
+    """Into how many segments to cut ``n`` fingerprints, for the least lookups and matches.
+
+    Fewer, longer segments need larger balls but share their values with fewer
+    other fingerprints, which pays from some ten million on. All find the same links.
+    """
+
+    def work(segments: int) -> float:
+        width = BITS // segments
+        ball = sum(comb(width, r) for r in range(max_bits // segments + 1))
+        return segments * ball * (1 + n / 2**width)
+
+    return min(range(1, max(1, max_bits) + 1), key=work)
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int) -> DataFrame:
     """(a, b) for all fingerprints in the column ``fingerprint`` (each once) that
     differ in 1 to ``max_bits`` bits; a pair may come more than once."""
     fp, radius = F.col("fingerprint"), max_bits // segments
@@ -77,10 +98,10 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int = 3) -
     for i, (low, high) in enumerate(zip(edges, edges[1:])):
         value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         entries.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
-        ball = [F.lit(m).cast("bigint") for m in _masks(high - low, radius)]
-        probes += [F.struct(F.lit(i).alias("segment"), value.bitwiseXOR(m).alias("value")) for m in ball]
+        ball = F.lit(_masks(high - low, radius)).cast("array<bigint>")
+        probes.append(F.transform(ball, partial(_probe, i, value)))
     table = distinct.select(fp.alias("a"), F.explode(F.array(*entries)).alias("key")).select("a", "key.*")
-    asked = distinct.select(fp.alias("b"), F.explode(F.array(*probes)).alias("key")).select("b", "key.*")
+    asked = distinct.select(fp.alias("b"), F.explode(F.concat(*probes)).alias("key")).select("b", "key.*")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     same_key = (table["segment"] == asked["segment"]) & (table["value"] == asked["value"])
     return table.join(asked, same_key & near).select("a", "b")
@@ -103,7 +124,8 @@ def near_duplicate_groups(
     distinct = write_then_read(
         prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), f"{folder}/distinct"
     )
-    linked = linked_groups(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    segments = segment_count(distinct.count(), max_bits)
+    linked = linked_groups(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
     grouped = distinct.join(linked, distinct["fingerprint"] == linked["key"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )

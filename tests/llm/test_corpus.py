@@ -77,6 +77,24 @@ def test_near_duplicate_groups_lose_no_link(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_any_number_of_segments_finds_the_same_links(spark):
+    assert [simhash.segment_count(n, 4) for n in (0, 10**5, 10**10)] == [3, 3, 2]
+    rng = random.Random(5)
+    near = {0, 2**63}
+    for _ in range(60):
+        near.add(rng.choice(sorted(near)) ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(1, 5))}))
+    prints = np.array(sorted(near), dtype=np.uint64)
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    want = {
+        tuple(sorted((int(a), int(b))))
+        for a, x in zip(prints.view(np.int64), prints)
+        for b, y in zip(prints.view(np.int64), prints)
+        if 1 <= int(x ^ y).bit_count() <= 4
+    }
+    for segments in (2, 3, 4):
+        assert {(r.a, r.b) for r in simhash.linked_fingerprints(rows, 4, segments).collect()} == want
+
+
 def test_aliases_share_a_decision_and_allow_wins(spark):
     def canonical(url):
         return f'<link rel="canonical" href="{url}">'
