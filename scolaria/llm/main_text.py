@@ -5,8 +5,12 @@ by where it stands (menus, footers, adverts, comments are out), its link
 density, its length and its share of stop words. Short or mixed blocks stay
 open. In the second pass they take the label of the nearest decided
 neighbour, so a one-word paragraph inside an article stays and one in a link
-list goes. Inside an article element only the place of a block can rule it out:
-tables and lists of an article are part of it however few stop words they hold.
+list goes.
+
+An article element is one sign among these. Blocks inside need fewer stop words,
+are never ruled out for a lack of them (tables and lists), and may be a single
+link. Open blocks look for neighbours on their own side of its border only, so
+text beside an article counts if it has prose of its own.
 
 A null page counts as empty, and an empty page has an empty text.
 """
@@ -49,6 +53,7 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
@@ -81,7 +86,9 @@ class BlockReader(HTMLParser):
         if self._parts:
             text = " ".join("".join(self._parts).split())
             if text:
-                self.blocks.append(Block(text, self._linked, *self._open[-1][2:]))
+                # A heading that links somewhere is still the title of what follows.
+                linked = 0 if self._open[-1][0] in HEADINGS else self._linked
+                self.blocks.append(Block(text, linked, *self._open[-1][2:]))
             self._parts, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -128,42 +135,52 @@ class BlockReader(HTMLParser):
         return self.blocks
 
 
-def _decided(block: Block, has_article: bool) -> bool | None:
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+
+
+def _in_links(blocks: list[Block]) -> list[bool]:
+    """Which blocks are mostly links; in an article only those next to another one."""
+    dense = [False, *(b.linked > 0.33 * len(b.text) for b in blocks), False]
+    return [d and (not b.inside or before or after) for b, before, d, after in zip(blocks, dense, dense[1:], dense[2:])]
+
+
+def _decided(block: Block, in_links: bool) -> bool | None:
     """First pass: in, out, or open (None)."""
-    if block.out or (has_article and not block.inside):
-        return False
-    n = len(block.text)
-    if block.inside:
-        return True if n >= 70 else None
-    if block.linked > 0.33 * n:
+    if block.out or in_links:
         return False
-    words = block.text.lower().split()
-    stop = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    if n >= 70 and stop >= 0.3:
+    n, stop = len(block.text), _stop_share(block.text)
+    if n >= 70 and stop >= (0.1 if block.inside else 0.3):
         return True
-    return False if n >= 200 and stop < 0.1 else None
+    return False if n >= 200 and stop < 0.1 and not block.inside else None
 
 
-def main_blocks(page: str) -> list[str]:
-    """Texts of the blocks that belong to the main text, in page order."""
-    blocks = BlockReader().finish(page)
-    has_article = any(b.inside and not b.out for b in blocks)
-    if has_article:
-        blocks = [b for b in blocks if b.inside and not b.out]
-    first = [_decided(b, has_article) for b in blocks]
+def _labels(blocks: list[Block]) -> list[bool]:
+    """Both passes over the blocks on one side of an article's border."""
+    first = [_decided(b, x) for b, x in zip(blocks, _in_links(blocks))]
+    if not any(first):
+        # Nothing to go by: an article is kept, anything else is not.
+        return [x is None and b.inside for b, x in zip(blocks, first)]
     decided = [i for i, x in enumerate(first) if x is not None]
-    kept = []
-    for i, block in enumerate(blocks):
-        label = first[i]
+    labels = []
+    for i, label in enumerate(first):
         if label is None:
             k = bisect(decided, i)
             around = decided[max(0, k - 1) : k + 1]
-            near = min((abs(j - i) for j in around), default=0)
-            # No decided block at all: an article is kept, anything else is not.
-            label = any(first[j] for j in around if abs(j - i) == near) if around else has_article
-        if label:
-            kept.append(block.text)
-    return kept
+            near = min(abs(j - i) for j in around)
+            label = any(first[j] for j in around if abs(j - i) == near)
+        labels.append(label)
+    return labels
+
+
+def main_blocks(page: str) -> list[str]:
+    """Texts of the blocks that belong to the main text, in page order."""
+    blocks = BlockReader().finish(page)
+    inside = [i for i, b in enumerate(blocks) if b.inside and not b.out]
+    beside = [i for i, b in enumerate(blocks) if not b.inside]
+    kept = [i for side in (inside, beside) for i, x in zip(side, _labels([blocks[i] for i in side])) if x]
+    return [blocks[i].text for i in sorted(kept)]
 
 
 def main_text(html: Column) -> Column:

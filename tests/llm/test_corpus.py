@@ -236,3 +236,12 @@ def test_main_text_of_articles_and_plain_pages():
     plain = f"<ul><li><a href=a>Menu</a></li></ul><p>{prose}</p><p>Short.</p><p>{prose}</p><div id=footer>end</div>"
     assert main_text.main_blocks(plain) == [prose, "Short.", prose]
     assert main_text.main_blocks("") == []
+
+
+def test_main_text_beside_a_teaser_and_link_lists_inside_main():
+    prose = "This is the text that we have on the page, and it is as long as it has to be for a decision."
+    links = "<ul><li><a href=a>First story</a></li><li><a href=b>Second story</a></li></ul>"
+    teaser = f"<article><p>Teaser.</p></article><div><h2>Title</h2><p>{prose}</p><p>Short.</p></div>{links}"
+    assert main_text.main_blocks(teaser) == ["Teaser.", "Title", prose, "Short."]
+    main = f"<main><h1><a href=x>Title</a></h1><p>{prose}</p><p><a href=y>Source</a></p><p>{prose}</p>{links}</main><p>Imprint</p>"
+    assert main_text.main_blocks(main) == ["Title", prose, "Source", prose]
