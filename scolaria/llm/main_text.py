@@ -12,6 +12,10 @@ are never ruled out for a lack of them (tables and lists), and may be a single
 link. Open blocks look for neighbours on their own side of its border only, so
 text beside an article counts if it has prose of its own.
 
+Stop words say something only about the languages they are from. Pages in other
+languages, and blocks in other scripts, are judged by length and link density. So
+are pages where the first pass accepts nothing.
+
 A null page counts as empty, and an empty page has an empty text.
 """
 
@@ -39,6 +43,9 @@ STOP_WORDS = frozenset(
     y ya""".split()
 )
 
+#: Share of stop words in the longer blocks of a page from which on its language counts as one of these.
+COVERED = 0.2
+
 #: Elements whose text is never shown as text, or is a control.
 HIDDEN = {"script", "style", "template", "noscript", "head", "title", "textarea", "select", "button", "iframe", "svg", "object"}
 #: Elements that hold something else than the article.
@@ -135,9 +142,12 @@ class BlockReader(HTMLParser):
         return self.blocks
 
 
-def _stop_share(text: str) -> float:
-    words = text.lower().split()
-    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+def _stop_words(block: Block) -> tuple[int, int]:
+    """Stop words and all words of a block; none for one in another script than Latin."""
+    if len(block.text.encode("latin-1", "ignore")) < 0.5 * len(block.text):
+        return 0, 0
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words), len(words)
 
 
 def _in_links(blocks: list[Block]) -> list[bool]:
@@ -146,22 +156,25 @@ def _in_links(blocks: list[Block]) -> list[bool]:
     return [d and (not b.inside or before or after) for b, before, d, after in zip(blocks, dense, dense[1:], dense[2:])]
 
 
-def _decided(block: Block, in_links: bool) -> bool | None:
-    """First pass: in, out, or open (None)."""
+def _decided(block: Block, in_links: bool, stop: float | None) -> bool | None:
+    """First pass: in, out, or open (None). ``stop`` is the share of stop words, if it tells anything."""
     if block.out or in_links:
         return False
-    n, stop = len(block.text), _stop_share(block.text)
+    n = len(block.text)
+    if stop is None:
+        return True if n >= 70 else None
     if n >= 70 and stop >= (0.1 if block.inside else 0.3):
         return True
     return False if n >= 200 and stop < 0.1 and not block.inside else None
 
 
-def _labels(blocks: list[Block]) -> list[bool]:
-    """Both passes over the blocks on one side of an article's border."""
-    first = [_decided(b, x) for b, x in zip(blocks, _in_links(blocks))]
+def _labels(blocks: list[Block], stops: list[float | None], least: int) -> list[bool]:
+    """Both passes over the blocks on one side of an article's border. If the first
+    accepts none, the open ones stay if they have more than ``least`` characters."""
+    first = [_decided(*x) for x in zip(blocks, _in_links(blocks), stops)]
     if not any(first):
-        # Nothing to go by: an article is kept, anything else is not.
-        return [x is None and b.inside for b, x in zip(blocks, first)]
+        enough = sum(len(b.text) for b, x in zip(blocks, first) if x is None) > least
+        return [x is None and enough for x in first]
     decided = [i for i, x in enumerate(first) if x is not None]
     labels = []
     for i, label in enumerate(first):
@@ -177,9 +190,19 @@ def _labels(blocks: list[Block]) -> list[bool]:
 def main_blocks(page: str) -> list[str]:
     """Texts of the blocks that belong to the main text, in page order."""
     blocks = BlockReader().finish(page)
-    inside = [i for i, b in enumerate(blocks) if b.inside and not b.out]
-    beside = [i for i, b in enumerate(blocks) if not b.inside]
-    kept = [i for side in (inside, beside) for i, x in zip(side, _labels([blocks[i] for i in side])) if x]
+    counts = [(0, 0) if b.out else _stop_words(b) for b in blocks]
+    # Links and names hold few stop words in any language.
+    prose = [c for b, c in zip(blocks, counts) if len(b.text) >= 70 and b.linked <= 0.33 * len(b.text)]
+    covered = sum(s for s, _ in prose) >= COVERED * sum(n for _, n in prose)
+    stops = [s / n if n and covered else None for s, n in counts]
+    kept: list[int] = []
+    for side in (
+        [i for i, b in enumerate(blocks) if b.inside and not b.out],
+        [i for i, b in enumerate(blocks) if not b.inside],
+    ):
+        least = sum(len(blocks[i].text) for i in kept)
+        labels = _labels([blocks[i] for i in side], [stops[i] for i in side], least)
+        kept += [i for i, label in zip(side, labels) if label]
     return [blocks[i].text for i in sorted(kept)]
 
 

@@ -245,3 +245,16 @@ def test_main_text_beside_a_teaser_and_link_lists_inside_main():
     assert main_text.main_blocks(teaser) == ["Teaser.", "Title", prose, "Short."]
     main = f"<main><h1><a href=x>Title</a></h1><p>{prose}</p><p><a href=y>Source</a></p><p>{prose}</p>{links}</main><p>Imprint</p>"
     assert main_text.main_blocks(main) == ["Title", prose, "Source", prose]
+
+
+def test_main_text_in_other_languages_and_of_short_paragraphs():
+    menu = "<ul><li><a href=a>A</a></li><li><a href=b>B</a></li></ul>"
+    russian = "Это длинный текст о том, как люди жили в старом городе у большой реки много лет назад. " * 3
+    chinese = "这是一篇关于古老城市和大河的文章。" * 15
+    finnish = "Vanhassa kaupungissa asui paljon ihmisiä suuren joen rannalla monta vuotta sitten. " * 3
+    for text in (russian.strip(), chinese, finnish.strip()):
+        assert main_text.main_blocks(f"{menu}<p>{text}</p><p>!</p><p>{text}</p>{menu}") == [text, "!", text]
+    english = "This is the text that we have on the page, and it is as long as it has to be for a decision."
+    keywords = "cheap flights hotel deals car rental " * 6
+    assert main_text.main_blocks(f"<p>{english * 4}</p><p>{russian}</p><div>{keywords}</div>") == [english * 4, russian.strip()]
+    assert main_text.main_blocks(f"{menu}<p>One line.</p><p>Another line.</p>{menu}") == ["One line.", "Another line."]
