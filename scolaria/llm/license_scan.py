@@ -1,7 +1,8 @@
 """License mentions found by ordered signature rules.
 
 Each license name is combined with each way of citing a license, which gives
-some hundred rules, each a regular expression over the text's words. A rule
+some hundred rules, each a regular expression over the text's words. Licenses
+whose own text does not name them have a rule for its first sentence. A rule
 runs only on texts holding its keyword. Where detections overlap, one that lies
 inside a detection of a higher-ranked rule is dropped, so "gnu general public
 license version 3" is not also read as the license without a version.
@@ -28,11 +29,16 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: What may stand between a GNU license's name and its version, as in the notice that its authors recommend.
+GNU_VERSION = "(?: [al]?gpl)?(?: as published by the free software foundation(?: inc)?)?(?: either)?(?: version| v)? ?"
+#: The general license, not one of those with a word before "general".
+GPL = "(?<!lesser )(?<!library )(?<!affero )(?:gnu )?general public"
+
 #: Label: (keyword every mention holds, names as patterns over words).
 NAMES = {
     "0bsd": ("bsd", "(?:0bsd|zero clause bsd)"),
     "afl-3": ("academic", "academic free license(?: version| v)? 3"),
-    "agpl-3": ("affero", "(?:gnu )?affero general public license(?: version| v)? ?3"),
+    "agpl-3": ("affero", f"(?:gnu )?affero general public license{GNU_VERSION}3"),
     "agpl": ("affero", "(?:gnu )?affero general public license"),
     "apache-1.1": ("apache", "apache(?: software)? license(?: version| v)? ?1 1"),
     "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
@@ -59,14 +65,15 @@ NAMES = {
     "epl": ("eclipse", "eclipse public"),
     "eupl": ("eupl", "eupl(?: 1 [12])?"),
     "gfdl": ("documentation", "(?:gnu )?free documentation"),
-    "gpl-2": ("general", "(?<!lesser )(?<!affero )(?:gnu )?general public license(?: version| v)? ?2"),
-    "gpl-3": ("general", "(?<!lesser )(?<!affero )(?:gnu )?general public license(?: version| v)? ?3"),
+    "gpl-2": ("general", f"{GPL} license{GNU_VERSION}2"),
+    "gpl-3": ("general", f"{GPL} license{GNU_VERSION}3"),
     "gpl": ("gpl", "(?:gnu )?gpl(?: ?v?[23])?"),
     "isc": ("isc", "isc"),
-    "lgpl-2.1": ("lesser", "(?:gnu )?lesser general public license(?: version| v)? ?2 1"),
-    "lgpl-3": ("lesser", "(?:gnu )?lesser general public license(?: version| v)? ?3"),
+    "lgpl-2": ("library", f"(?:gnu )?library general public license{GNU_VERSION}2"),
+    "lgpl-2.1": ("lesser", f"(?:gnu )?lesser general public license{GNU_VERSION}2 1"),
+    "lgpl-3": ("lesser", f"(?:gnu )?lesser general public license{GNU_VERSION}3"),
     "lgpl": ("lgpl", "(?:gnu )?lgpl(?: ?v?[23])?"),
-    "mit": ("mit", "(?:mit|expat)"),
+    "mit": ("mit", "mit"),
     "mpl-1.1": ("mozilla", "mozilla public license(?: version| v)? ?1 1"),
     "mpl-2": ("mozilla", "mozilla public license(?: version| v)? ?2 0"),
     "mpl": ("mozilla", "mozilla public"),
@@ -83,18 +90,43 @@ NAMES = {
     "zope-2": ("zope", "zope public"),
 }
 
+#: (label, keyword, name) of further spellings, which do not hold the keyword above.
+SPELLINGS = (
+    ("agpl-3", "affero", "version 3 of the (?:gnu )?affero general public license"),
+    ("agpl", " agpl", "(?:gnu )?agpl(?: ?v?3)?"),
+    ("gpl-2", "general public", "version 2 of the (?:gnu )?general public license"),
+    ("gpl-3", "general public", "version 3 of the (?:gnu )?general public license"),
+    ("gpl", "general public", f"{GPL} license"),
+    ("lgpl-2.1", "lesser", "version 2 1 of the (?:gnu )?lesser general public license"),
+    ("lgpl-3", "lesser", "version 3 of the (?:gnu )?lesser general public license"),
+    ("lgpl", "lesser general", "(?:gnu )?lesser general public license"),
+    ("lgpl", "library general", "(?:gnu )?library general public license"),
+    ("mit", "expat", "expat"),
+)
+
+#: (label, keyword, pattern) of licenses known by their own text.
+TEXTS = (
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "hereby granted", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+)
+
 #: Ways of citing a license, strongest first: (pattern around the name, weight of a find).
 CITATIONS = (
     ("spdx license identifier {}", 1.0),
-    ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 0.95),
-    ("(?:subject to|governed by|covered by) (?:the )?(?:terms of )?(?:the )?{}(?: license)?", 0.9),
-    ("under (?:the )?(?:terms of )?(?:the )?{} license", 0.85),
+    ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: license)?", 0.95),
+    ("(?:subject to|governed by|covered by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: license)?", 0.9),
+    ("under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{} licen[cs]e", 0.85),
     ("licen[cs]e {}", 0.6),
     ("{} licen[cs]e", 0.5),
 )
 
-#: Every citation holds one of these.
-CITING = (b"licen", b" under ", b"subject to", b"governed by", b"covered by")
+#: Every citation and every license text holds one of these.
+CITING = (
+    b"licen", b" under ", b"subject to", b"governed by", b"covered by", b"hereby granted", b"binary forms", b"unencumbered",
+)
 
 _SEPARATORS = bytes(b if b in range(0x30, 0x3A) or b in range(0x61, 0x7B) or b > 0x7F else 0x20 for b in range(256))
 _FOLD = bytes(_SEPARATORS[b + 32 if b in range(0x41, 0x5B) else b] for b in range(256))
@@ -117,14 +149,16 @@ class Rule:
 @lru_cache
 def rules() -> tuple[Rule, ...]:
     """All signatures in order of rank; names with a version rank before those without."""
-    pairs = [
-        (label, keyword, name, form, weight)
+    names = [(label, *x) for label, x in NAMES.items()] + list(SPELLINGS)
+    cited = [
+        # A name with the word in it needs no other "license" after it.
+        (label, keyword, (form.removesuffix(" licen[cs]e") if "public license" in name else form).format(name), weight)
         for form, weight in CITATIONS
-        for label, (keyword, name) in sorted(NAMES.items(), key=lambda x: -len(x[1][1]))
+        for label, keyword, name in sorted(names, key=lambda x: (not x[0][-1].isdigit(), -len(x[2])))
     ]
     return tuple(
-        Rule(i, k.encode(), re.compile(rf"(?<= ){form.format(name)}(?= )".encode()), label, weight)
-        for i, (label, k, name, form, weight) in enumerate(pairs)
+        Rule(i, k.encode(), re.compile(rf"(?<= ){pattern}(?= )".encode()), label, weight)
+        for i, (label, k, pattern, weight) in enumerate([*((*x, 0.95) for x in TEXTS), *cited])
     )
 
 

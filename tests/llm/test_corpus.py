@@ -228,6 +228,27 @@ def test_license_labels():
     assert license_scan.scan(None)["labels"] == [] and license_scan.scan("under a tree")["score"] == 0
 
 
+def test_licenses_without_version_in_notices_and_by_their_text():
+    notice = "modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+    for text, labels in {
+        "licensed under the GNU General Public License.": ["gpl"],
+        "licensed under the GNU Lesser General Public License.": ["lgpl"],
+        "See the GNU Library General Public License for details": ["lgpl"],
+        notice.format("General Public License", 2): ["gpl-2"],
+        notice.format("General Public License", 3): ["gpl-3"],
+        notice.format("Lesser General Public License", "2.1"): ["lgpl-2.1"],
+        notice.format("Library General Public License", 2): ["lgpl-2"],
+        notice.format("Affero General Public License", 3): ["agpl-3"],
+        "under the terms of version 2 of the GNU General Public License": ["gpl-2"],
+        "GNU General Public License, version 3": ["gpl-3"],
+        "version 3 of the GNU General Public License": ["gpl-3"],
+        "licensed under the Expat license": ["mit"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        "The general public licensed nothing": [],
+    }.items():
+        assert license_scan.scan(text)["labels"] == labels, text
+
+
 def test_main_text_of_articles_and_plain_pages():
     article = """<body class="x"><nav><a href="/">Home</a></nav><div class="ad">Buy now</div><article><h1>Title &amp; more</h1>
     <script>var t="</p>";</script><p>One.<p>Two<br>lines</p><div class="comments"><p>First!</p></div></article><footer>c</footer>"""
