@@ -31,7 +31,10 @@ ANY = "|".join((MAIL, TOKEN, DATE, IPV4, CARD, PHONE, SSN))
 
 #: Dates from this day on, as many as the two halves of their number can count.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (270, 271)
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "dd.MM.yyyy", "dd-MM-yyyy")
+#: Later ones win, so the month is first only where it cannot be second.
+DATE_FORMATS = (
+    "yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "MM.dd.yyyy", "MM-dd-yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "dd-MM-yyyy",
+)
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -130,7 +133,15 @@ def _date(value: Column, key: str) -> Column:
     for form in DATE_FORMATS:
         shape = "^" + "".join(r"\d" if c.isalpha() else "[.]" if c == "." else c for c in form) + "$"
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day.cast("bigint"), high, low, key, "date").cast("int")), form)
+        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day.cast("bigint"), high, low, key, "date").cast("int"))
+        if form.startswith("MM"):
+            # Days up to 12 are written day first, as they would be read, so two dates never become one.
+            day_first = "dd" + form[2] + "MM" + form[5:]
+            new = F.transform(
+                F.array(moved), lambda d: F.when(F.dayofmonth(d) > 12, F.date_format(d, form)).otherwise(F.date_format(d, day_first))
+            )[0]
+        else:
+            new = F.date_format(moved, form)
         within = (day >= 0) & (day < DAY_HALVES[0] * DAY_HALVES[1])
         result = F.when(value.rlike(shape) & within, new).otherwise(result)
     return result
@@ -162,7 +173,7 @@ def pseudonymise(text: Column, key: str) -> Column:
         F.zip_with(between, found, lambda gap, value: F.concat(gap, F.when(value.isNull(), "").otherwise(pseudonym(value, key)))),
         "",
     )
-    return F.when(text.rlike("@|[0-9]{2}|[0-9a-fA-F]{28}"), joined).otherwise(text)
+    return F.when(text.rlike("@|[0-9]|[a-fA-F]{28}"), joined).otherwise(text)
 
 
 def mask_documents(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

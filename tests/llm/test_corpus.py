@@ -147,6 +147,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(r.v for r in values.collect()) == list(range(625))
 
 
+def test_single_digit_addresses_and_month_first_dates_are_replaced(spark):
+    # Made-up personal data.
+    dates = [f"{m:02}/{d}/{y}" for y in (1985, 1990, 2001) for m in range(1, 13) for d in range(13, 29)]
+    rows = [(1, "8.8.8.8"), (2, "at 8.8.8.8 in room 12"), (3, " ".join(dates)), (4, "12-31-1985 12.31.1985 13/31/1985")]
+    rows += [(5, " ".join(f"{x[6:]}-{x[:2]}-{x[3:5]}" for x in dates))]
+    got = {r.doc_id: r.text for r in pseudonyms.mask_documents(spark.createDataFrame(rows, DOCS), "k").collect()}
+    assert got[1] != "8.8.8.8" and got[2] == f"at {got[1]} in room 12"
+    new = got[3].split()
+    assert len(set(new)) == len(dates) and not any(a == b for a, b in zip(dates, new))
+    # Read day first where that is a date, each is the day that its ISO form became.
+    read = [(x[6:], x[3:5], x[:2]) if int(x[3:5]) <= 12 else (x[6:], x[:2], x[3:5]) for x in new]
+    assert ["-".join(x) for x in read] == got[5].split()
+    assert [a == b for a, b in zip(got[4].split(), rows[3][1].split())] == [False, False, True]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_places_each_document_once(seed):
     rng = random.Random(seed)
