@@ -7,8 +7,9 @@ with the benchmark are counted in overlapping diagonal bands, and only bands
 that reach the bound are aligned, inside the band, to count the edits.
 
 Texts are compared with A-Z lower-cased and white space as spaces. Passages
-shorter than ``MIN_CHARS`` are too common to tell anything and are not looked
-for. The benchmark goes to tasks in blocks of bounded size, one pass each.
+shorter than ``MIN_CHARS`` share too few q-grams with an edited copy to tell it
+from chance, so they are looked for as exact copies between word boundaries. The
+benchmark goes to tasks in blocks of bounded size, one pass each.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scolaria.llm.repeated_spans import ODD, range_hashes
 from scolaria.llm.words import runs
 
 Q = 8
@@ -59,7 +61,7 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Passages:
-    """Benchmark passages with their q-grams; items of other lengths than asked are left out."""
+    """Benchmark passages with their q-grams, and hashes of the short ones by length; blank items are left out."""
 
     items: list[tuple[int, str]]
     max_edits: float = MAX_EDITS
@@ -67,6 +69,7 @@ class Passages:
 
     def __post_init__(self):
         coded = [(i, _characters(t.encode())) for i, t in self.items if t is not None and len(t) >= MIN_CHARS]
+        self.short = self._short_items()
         self.items = []
         self.ids = np.array([i for i, _ in coded], dtype=np.int64)
         self.codes = [c for _, c in coded]
@@ -87,6 +90,20 @@ class Passages:
         #: Width of a band, the same for all passages.
         self.band = int(self.edits.max(initial=0)) + 1
 
+    def _short_items(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """Length: (sorted hashes, items) of passages under MIN_CHARS."""
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for i, text in self.items:
+            if text is not None and len(text) < MIN_CHARS:
+                codes = _characters(text.encode().translate(FOLD).strip(b" "))
+                if len(codes):
+                    whole = range_hashes(codes.astype(np.uint64), np.array([0]), np.array([len(codes)]), ODD)
+                    by_length.setdefault(len(codes), []).append((int(whole[0]), i))
+        return {
+            n: (np.array([h for h, _ in sorted(pairs)], dtype=np.uint64), np.array([i for _, i in sorted(pairs)], dtype=np.int64))
+            for n, pairs in by_length.items()
+        }
+
 
 def _dense(shared: np.ndarray, least: int) -> np.ndarray:
     """Places of shared q-grams near which SIEVE characters hold ``least`` of them,
@@ -133,12 +150,39 @@ def _align(text: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarra
     return best, end
 
 
+def _word_boundaries(codes: np.ndarray) -> np.ndarray:
+    """Whether a word can start or end before each character, and at the end. Scripts
+    that put no spaces between words have a boundary everywhere."""
+    letter = ((codes >= 0x30) & (codes <= 0x39)) | ((codes >= 0x61) & (codes <= 0x7A)) | ((codes >= 0xC0) & (codes < 0xE00))
+    return ~(np.append(letter, False) & np.insert(letter, 0, False))
+
+
+def _add_short(found: list[list[dict]], joined: np.ndarray, start: np.ndarray, p: Passages) -> None:
+    """Adds the first exact copy of each short passage in each text."""
+    boundary = _word_boundaries(joined)
+    places, values = np.flatnonzero(boundary[:-1]), joined.astype(np.uint64)
+    for n, (hashes, items) in p.short.items():
+        low = places[places + n <= len(joined)]
+        low = low[boundary[low + n]]
+        own = range_hashes(values, low, low + n, ODD)
+        left, right = np.searchsorted(hashes, own, side="left"), np.searchsorted(hashes, own, side="right")
+        hit = np.flatnonzero(right > left)
+        doc = np.searchsorted(start, low[hit], side="right") - 1
+        # Equal passages have one range of items, so its start stands for all of them.
+        for j in np.unique(doc * len(hashes) + left[hit], return_index=True)[1]:
+            at, text = hit[j], doc[j]
+            end = int(low[at] + n - start[text])
+            found[text] += [{"item": int(i), "edits": 0, "end_char": end} for i in items[left[at] : right[at]]]
+
+
 def find_passages(texts: pa.Array, p: Passages) -> list[list[dict]]:
     """For each text the passages in it, each once at its best place."""
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     joined = _characters(b"\0".join(texts.cast(pa.binary()).to_pylist()) + b"\0")
     size = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     start = np.cumsum(size + 1) - size - 1
+    if p.short:
+        _add_short(found, joined, start, p)
     if not len(p.ids) or len(joined) < Q:
         return found
     grams = _grams(joined)

@@ -40,7 +40,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, low: np.ndarray, high: np.ndarray, odd: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, low: np.ndarray, high: np.ndarray, odd: int) -> np.ndarray:
     """Hash of each range of ``values`` from prefix sums of a polynomial modulo 2^64."""
     power = np.full(len(values) + 1, odd, dtype=np.uint64)
     power[0] = 1
@@ -59,13 +59,13 @@ class HashedWords:
         ends = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1]
         data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)[ends[0] : ends[-1]] if len(words) else np.zeros(0, np.uint8)
         ends = ends - ends[0]
-        self.words = _range_hashes(data.astype(np.uint64) + np.uint64(1), ends[:-1], ends[1:], ODD)
+        self.words = range_hashes(data.astype(np.uint64) + np.uint64(1), ends[:-1], ends[1:], ODD)
         self.text_of = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First words of all windows inside one text, and the windows' hashes."""
         first = np.flatnonzero(np.arange(len(self.words)) + size <= self.offsets[1:][self.text_of])
-        return first, _range_hashes(self.words, first, first + size, ODD_WORD)
+        return first, range_hashes(self.words, first, first + size, ODD_WORD)
 
 
 def _ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -131,6 +131,14 @@ def test_edited_passages_are_found():
         assert [[m["item"] for m in f] for f in found] == [[], [item], []]
 
 
+def test_short_passages_are_found_as_whole_words():
+    items = [(1, "What is 2 + 2?"), (2, " cat "), (3, "Cat"), (4, "水的沸点是多少"), (5, " "), (6, "x" * 60)]
+    texts = ["", "Q: what is\t2 + 2? A cat, a cat.", "concatenate", "请问水的沸点是多少呢", "cat"]
+    found = decontamination.find_passages(pa.array(texts), decontamination.Passages(items))
+    got = [sorted((m["item"], m["edits"], m["end_char"]) for m in f) for f in found]
+    assert got == [[], [(1, 0, 17), (2, 0, 23), (3, 0, 23)], [], [(4, 0, 9)], [(2, 0, 3), (3, 0, 3)]]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = "card 4845168114407329, 4111-1111-1111-1111 tel +1 (717) 555-0202 at 97.51.17.173 on 2020-02-29 x.34@mail7.example.com"
