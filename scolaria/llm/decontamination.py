@@ -105,9 +105,9 @@ class Passages:
         }
 
 
-def _dense(shared: np.ndarray, least: int) -> np.ndarray:
-    """Places of shared q-grams near which SIEVE characters hold ``least`` of them,
-    counted in steps of 8 characters."""
+def _dense(shared: np.ndarray, least: int, reach: int) -> np.ndarray:
+    """Places of shared q-grams within ``reach`` characters of a window of SIEVE
+    characters that holds ``least`` of them, counted in steps of 8 characters."""
     count = np.bitwise_count(np.packbits(shared)).astype(np.int32)
     steps = SIEVE // 8 + 1
     total = np.concatenate([np.zeros(steps, np.int32), np.cumsum(count), np.full(steps, count.sum())])
@@ -115,8 +115,9 @@ def _dense(shared: np.ndarray, least: int) -> np.ndarray:
     near = np.flatnonzero(ending)
     if not len(near):
         return near
-    edge = np.bincount(np.maximum(near - steps + 1, 0), minlength=len(count) + steps + 1)
-    edge -= np.bincount(near + 1, minlength=len(edge))
+    beside = -(-reach // 8)
+    edge = np.bincount(np.maximum(near - steps + 1 - beside, 0), minlength=len(count) + steps + 1)
+    edge -= np.bincount(np.minimum(near + 1 + beside, len(edge) - 1), minlength=len(edge))
     chosen = np.flatnonzero(np.cumsum(edge)[: len(count)] > 0)
     at = (chosen[:, None] * 8 + np.arange(8)).ravel()
     at = at[at < len(shared)]
@@ -186,7 +187,7 @@ def find_passages(texts: pa.Array, p: Passages) -> list[list[dict]]:
     if not len(p.ids) or len(joined) < Q:
         return found
     grams = _grams(joined)
-    at = _dense(p.table[grams >> np.uint32(32 - TABLE_BITS)], p.dense)
+    at = _dense(p.table[grams >> np.uint32(32 - TABLE_BITS)], p.dense, int((p.length + p.edits).max()))
     left, right = np.searchsorted(p.gram, grams[at], side="left"), np.searchsorted(p.gram, grams[at], side="right")
     n = right - left
     at = np.repeat(at, n)

@@ -131,6 +131,19 @@ def test_edited_passages_are_found():
         assert [[m["item"] for m in f] for f in found] == [[], [item], []]
 
 
+def test_passages_with_sparse_parts_are_found():
+    rng = random.Random(5)
+    text = "".join(rng.choice("etaoin shrdlu") for _ in range(250))
+    others = [(i, "".join(rng.choice("bcfgjkmpqvwxyz") for _ in range(100))) for i in range(1, 20)]
+    passages = decontamination.Passages([(0, text), *others])
+    for shift in range(0, 60, 4):
+        edited = list(text)
+        for i in range(18):
+            edited[40 + shift + 8 * i] = "#"
+        found = decontamination.find_passages(pa.array(["-" * 300 + "".join(edited) + "-" * 300]), passages)
+        assert [m["item"] for m in found[0]] == [0], shift
+
+
 def test_short_passages_are_found_as_whole_words():
     items = [(1, "What is 2 + 2?"), (2, " cat "), (3, "Cat"), (4, "水的沸点是多少"), (5, " "), (6, "x" * 60)]
     texts = ["", "Q: what is\t2 + 2? A cat, a cat.", "concatenate", "请问水的沸点是多少呢", "cat"]
