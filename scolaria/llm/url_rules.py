@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from html.entities import html5
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,10 @@ from scolaria.operators.links import linked_groups
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Named character references and their code points, as "name:number,...".
+REFERENCES = ",".join(f"{name[:-1]}:{ord(c)}" for name, c in html5.items() if name.endswith(";") and len(c) == 1)
+
+
 class UrlRule(NamedTuple):
     """``prefix`` is a host and the start of a path, such as ``example.com/en/``."""
 
@@ -84,9 +89,66 @@ def rule_verdict(rule: Column, rules: Sequence[UrlRule] = RULES) -> Column:
     return F.create_map(*pairs)[rule] if pairs else F.lit(None).cast("string")
 
 
+def without_references(text: Column) -> Column:
+    """``text`` of an attribute with its character references decoded."""
+    reference = "&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+    names = F.str_to_map(F.lit(REFERENCES), F.lit(","), F.lit(":"))
+
+    def decoded(found: Column) -> Column:
+        name = F.regexp_extract(found, "^&#?[xX]?(.*);$", 1)
+        code = (
+            F.when(found.rlike("^&#[xX]"), F.conv(name, 16, 10))
+            .when(found.startswith("&#"), name)
+            .otherwise(F.try_element_at(names, F.substring(found, F.lit(2), F.length(found) - 2)))
+            .cast("bigint")
+        )
+        valid = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code < 0x110000))
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(found)
+
+    between, found = F.split(text, reference), F.regexp_extract_all(text, F.lit(reference), F.lit(0))
+    joined = F.zip_with(between, found, lambda gap, x: F.concat(gap, F.when(x.isNull(), "").otherwise(decoded(x))))
+    return F.when(text.contains("&"), F.array_join(joined, "")).otherwise(text)
+
+
+def _joined(base: Column, target: Column) -> Column:
+    root = F.regexp_extract(base, "^([^/?#]*://[^/?#]*)", 1)
+    folder = F.regexp_extract(base, "^[^/?#]*://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(root, target))
+        .when(target.startswith("?"), F.concat(F.regexp_extract(base, "^([^?#]*)", 1), target))
+        .when(target.startswith("#"), base)
+        .otherwise(F.concat(root, F.when(folder == "", "/").otherwise(folder), target))
+    )
+
+
+def _straight(url: Column) -> Column:
+    """``url`` without "." and ".." in its path."""
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(part == "..", up).when(part == ".", kept).otherwise(F.concat(kept, F.array(part)))
+
+    # A last "." or ".." names a folder.
+    path = F.regexp_replace(F.regexp_extract(url, "^[^/?#]*://[^/?#]*/([^?#]*)", 1), r"(^|/)(\.\.?)$", "$1$2/")
+    parts = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+    root, tail = F.regexp_extract(url, "^([^/?#]*://[^/?#]*)", 1), F.regexp_extract(url, "([?#].*)$", 1)
+    dotted = url.rlike(r"^[^/?#]*://[^?#]*/\.\.?(?:[/?#]|$)")
+    return F.when(dotted, F.concat(root, F.lit("/"), F.array_join(parts, "/"), tail)).otherwise(url)
+
+
+def resolved(base: Column, target: Column) -> Column:
+    """The url that ``target`` means on a page at ``base``."""
+    # Each step is named once, as the next reads it many times.
+    joined = F.transform(F.array(target), lambda t: _joined(base, t))
+    return F.transform(joined, _straight)[0]
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """(source, target) urls that pages themselves declare: canonical links and
-    immediate redirects in their markup. Relative targets are resolved."""
+    immediate redirects in their markup. Character references in targets are decoded,
+    and relative targets resolved against the page's folder or its base element."""
     html = F.col("html")
     link = F.regexp_extract(html, r"(?i)<link\b([^>]*\brel\s*=\s*[\"']?canonical\b[^>]*)>", 1)
     moved = F.regexp_extract(html, r"(?i)<meta\b([^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*)>", 1)
@@ -94,19 +156,16 @@ def declared_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(link, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
         F.regexp_extract(moved, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1),
     )
-    root = F.regexp_extract("url", r"^([^/?#]*://[^/?#]*)", 1)
-    target = F.col("target")
+    own_base = F.regexp_extract(html, r"(?i)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    base = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("url"), without_references(F.col("base"))))
     return (
         pages.where(F.col("url").isNotNull() & html.rlike("(?i)canonical|http-equiv"))
-        .select("url", F.explode(targets).alias("target"))
+        .select("url", own_base.alias("base"), F.explode(targets).alias("target"))
         .where("target != ''")
-        .select(
-            F.col("url").alias("source"),
-            F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-            .when(target.startswith("/"), F.concat(root, target))
-            .otherwise(target)
-            .alias("target"),
-        )
+        # Quotes inside an attribute can be references themselves.
+        .select("url", base.alias("base"), F.btrim(without_references(F.col("target")), F.lit("'\"")).alias("target"))
+        # Exploded so that it is computed once, however often later columns read it.
+        .select(F.col("url").alias("source"), F.explode(F.array(resolved(F.col("base"), F.col("target")))).alias("target"))
     )
 
 

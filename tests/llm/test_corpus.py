@@ -117,6 +117,23 @@ def test_aliases_share_a_decision_and_allow_wins(spark):
     }
 
 
+def test_declared_targets_are_resolved(spark):
+    page, canonical = "http://ex.net/a/b/c.html?q=1", '<link rel="canonical" href="{}">'
+    wanted = {
+        canonical.format("page.html"): "http://ex.net/a/b/page.html",
+        canonical.format("../x"): "http://ex.net/a/x",
+        canonical.format("../../../x/./y/.."): "http://ex.net/x/",
+        canonical.format("?a=1&amp;b=&#50;&#x33;&eacute;&none;"): "http://ex.net/a/b/c.html?a=1&b=23é&none;",
+        canonical.format("/x?u=../y"): "http://ex.net/x?u=../y",
+        canonical.format("//Other.net/x"): "http://Other.net/x",
+        canonical.format("https://other.net"): "https://other.net",
+        '<base href="/z/">' + canonical.format("page.html"): "http://ex.net/z/page.html",
+        '<meta http-equiv="refresh" content="0; url=&#39;n.html&#39;">': "http://ex.net/a/b/n.html",
+    }
+    pages = spark.createDataFrame([(i, page, h) for i, h in enumerate(wanted)], "page_id long, url string, html string")
+    assert sorted(r.target for r in url_rules.declared_links(pages).collect()) == sorted(wanted.values())
+
+
 def test_edited_passages_are_found():
     rng = random.Random(3)
     letters = "etaoin shrdlu "
