@@ -11,12 +11,15 @@ from scolaria.llm import (
     decontamination,
     license_scan,
     main_text,
+    mixing,
     packing,
     pseudonyms,
     quality_model,
+    ranked_search,
     repeated_spans,
     repetition,
     simhash,
+    token_alignment,
     url_rules,
 )
 
@@ -88,3 +91,18 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text.page_texts(table(spark, tables_dir, "pages"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    return mixing.mixed_documents(table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by weighted common words."""
+    return ranked_search.best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' cuts of every document agree."""
+    return token_alignment.aligned_documents(table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
