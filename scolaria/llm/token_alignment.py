@@ -23,6 +23,8 @@ import hashlib
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +39,9 @@ from scolaria.llm.words import runs
 from scolaria.storage import new_run_dir, write_then_read
 
 #: Parts encoded in one call.
-JOINED = 4096
+JOINED = 512
 #: Distinct parts that a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 3 << 18
 FREQUENT = 1 << 19
 
 ALIGNED = (
@@ -108,15 +110,17 @@ class Aligner:
         data = f" {text}".encode()
         coded = self.a.encode(f" {text}", add_special_tokens=False)
         ids_a = np.array(coded.ids, dtype=np.int64)
-        pieces = [(p.id, p.begin, p.end) for p in self.b.encode(text.encode(), return_type="proto").pieces]
-        ids_b, begins, ends = np.array(pieces, dtype=np.int64).reshape(-1, 3).T
+        pieces = list(self.b.encode(text.encode(), return_type="proto").pieces)
+        ids_b, begins, ends = (
+            np.fromiter(map(attrgetter(name), pieces), np.int64, len(pieces)) for name in ("id", "begin", "end")
+        )
         if any(b"".join(map(known.__getitem__, ids.tolist())) != data for known, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
             if len(parts) > 1:
                 return _together([self.align_parts([part]) for part in parts])
             return Aligned(np.zeros((1, 4), dtype=np.int64), [""], np.zeros(0, dtype=np.int64), np.array([False]))
 
         letters = np.append(np.flatnonzero(np.frombuffer(data, dtype=np.uint8) & 0xC0 != 0x80), len(data))
-        spans = letters[np.array(coded.offsets, dtype=np.int64).reshape(-1, 2)]
+        spans = letters[np.fromiter(chain.from_iterable(coded.offsets), np.int64, 2 * len(ids_a)).reshape(-1, 2)]
         a = _ends(spans[:, 0], spans[:, 1], self.lengths_a[ids_a])
         # Spans of pieces do not count the space before the text.
         b = _ends(begins + 1, ends + 1, self.lengths_b[ids_b])
@@ -137,13 +141,15 @@ class Aligner:
 
     def _remember(self, parts: list[str]) -> np.ndarray:
         """Numbers of ``parts`` in memory."""
-        new = [part for part in parts if part not in self.known]
+        numbers = list(map(self.known.get, parts))
+        new = [part for part, number in zip(parts, numbers) if number is None]
+        fresh = count(len(self.known))
         for i in range(0, len(new), JOINED):
             self.memory.append(self.align_parts(new[i : i + JOINED]))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.known.update(zip(new, count(len(self.known))))
         if len(self.memory) > 1:
             self.memory = [_together(self.memory)]
-        return np.array([self.known[part] for part in parts], dtype=np.int64)
+        return np.array([next(fresh) if number is None else number for number in numbers], dtype=np.int64)
 
     def align(self, texts: pa.Array) -> tuple[Aligned, np.ndarray, np.ndarray]:
         """Alignments, and the numbers of those that make up each text: text i has [o[i], o[i+1])."""
@@ -152,12 +158,13 @@ class Aligner:
         split = pc.split_pattern(texts, " ")
         offsets = split.offsets.to_numpy().astype(np.int64)
         coded = split.flatten().dictionary_encode()
-        codes, parts = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        odd = np.array([not part or part != part.strip() for part in parts], dtype=bool)
+        codes, parts = coded.indices.to_numpy(), coded.dictionary
+        plain = pc.and_(pc.equal(pc.utf8_trim_whitespace(parts), parts), pc.greater(pc.binary_length(parts), 0))
+        odd = ~plain.to_numpy(zero_copy_only=False)
         before = np.concatenate([[0], np.cumsum(odd[codes])])
         alone = np.diff(before[offsets - offsets[0]]) > 0
         places = np.full(len(parts), -1, dtype=np.int64)
-        places[~odd] = self._remember([part for part, is_odd in zip(parts, odd.tolist()) if not is_odd])
+        places[~odd] = self._remember(parts.filter(plain).to_pylist())
         own = [self.align_parts([texts[int(i)].as_py()]) for i in np.flatnonzero(alone)]
         n_known = len(self.known)
         sizes = np.where(alone, 1, np.diff(offsets))
@@ -251,12 +258,12 @@ def pair_counts(aligned: DataFrame, ids_b: int) -> DataFrame:
     """(pair, n, best): in how many documents a pair of ids is linked, and whether
     that is the most for its id of the first tokenizer."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pair, n = np.unique(_entries(batch)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], names=["pair", "n"])
 
-    counts = aligned.select("pairs", "links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = aligned.select("pairs", "links").mapInArrow(tally, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = write_then_read(counts, new_run_dir(aligned.sparkSession, "alignment") + "/counts")
     most = counts.groupBy(F.expr(f"pair div {ids_b}").alias("a")).agg(F.max("n").alias("most"))
     return counts.join(most, F.expr(f"pair div {ids_b}") == F.col("a")).select(
