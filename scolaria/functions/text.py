@@ -21,6 +21,12 @@ _OUTER_WHITE_SPACE = r"^[\p{IsWhite_Space}\x{1C}-\x{1F}]+|[\p{IsWhite_Space}\x{1
 # French name particles written in lower case wherever they stand.
 NAME_PARTICLES = ("d", "l", "de", "du", "des", "la", "le", "les")
 
+# Texts that spreadsheet users and tools write for a missing value.
+MISSING_MARKERS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 # Null sentinels of the clean text export, compared after trimming and upper-casing.
 NULL_TOKENS = ("", "NULL")
 
@@ -34,6 +40,11 @@ def trim_white_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _OUTER_WHITE_SPACE, "")
 
 
+def missing_to_null(c: Column | str) -> Column:
+    """Null for a text that is exactly one of ``MISSING_MARKERS``."""
+    return F.when(~_col(c).isin(*MISSING_MARKERS), _col(c))
+
+
 def clean_text(c: Column | str) -> Column:
     """Collapse every run of Unicode white space to one space and trim.
 

@@ -9,9 +9,10 @@ and the quality report are written into the run folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scolaria.functions import sql_expressions as q
@@ -21,7 +22,7 @@ from scolaria.operators.consolidation import RECORD_RULES, consolidate
 from scolaria.schema import DATE_COLUMNS, MATCH_KEY, RECORD_COLUMNS, REQUIRED_HEADERS
 from scolaria.sources.files import as_csv_text, write_csv, write_json_document
 from scolaria.sources.sheets import accepted_rows, read_table, validate_files
-from scolaria.storage import completed, new_run_dir
+from scolaria.storage import completed, new_run_dir, note_write
 
 
 def cleaned_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,17 +41,26 @@ def clean_sheet_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
     return consolidate_records(cleaned_lines(rows, files))
 
 
+def report_counts() -> dict[str, Column]:
+    """The counts behind a quality report; those of parts of a table add up."""
+    p = F.col("publie")
+    return {
+        "n": F.count(F.lit(1)),
+        "t": F.count_if(p),
+        "f": F.count_if(~p),
+        "u": F.count_if(p.isNull()),
+        **{f"null_{c}": F.count_if(F.col(c).isNull()) for c in DATE_COLUMNS},
+    }
+
+
 def quality_report_of(clean: DataFrame) -> DataFrame:
     """One row: clean row count, published-flag distribution (only non-zero
     entries) and missing-value count of each date column."""
-    p = F.col("publie")
-    row = clean.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(p).alias("t"),
-        F.count_if(~p).alias("f"),
-        F.count_if(p.isNull()).alias("u"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in DATE_COLUMNS],
-    )
+    return report_of_counts(clean.agg(*[count.alias(name) for name, count in report_counts().items()]))
+
+
+def report_of_counts(row: DataFrame) -> DataFrame:
+    """The quality report from one row of ``report_counts``."""
     publie = F.map_filter(
         F.create_map(
             F.lit("True"), F.col("t"), F.lit("False"), F.col("f"), F.lit("NULL"), F.col("u")
@@ -65,9 +75,11 @@ def quality_report_of(clean: DataFrame) -> DataFrame:
     )
 
 
-def clean_csv_text(clean: DataFrame) -> DataFrame:
-    """Clean table as export text: publie True/False/NULL, dates ISO or empty."""
-    cols = []
+def clean_csv_text(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean table as export text: publie True/False/NULL, dates ISO or empty.
+
+    The columns ``keep`` come first, as they are."""
+    cols = [F.col(c) for c in keep]
     for c in RECORD_COLUMNS:
         if c == "publie":
             cols.append(format_boolean(F.col(c), "NULL").alias(c))
@@ -87,31 +99,42 @@ class CleaningOutputs:
     quality_report: str
 
 
-def run_cleaning(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> CleaningOutputs:
-    """Run the cleaning stage and write its four outputs into ``run_dir``.
+def cleaning_outputs(run_dir: str) -> CleaningOutputs:
+    """Where a cleaning run in ``run_dir`` writes."""
+    return CleaningOutputs(run_dir, *[f"{run_dir}/{name}" for name in ("clean_table", "clean_csv", "rejected_files", "quality_report")])
+
 
-    Outputs that an earlier, stopped run of this folder finished are kept.
+def write_clean(spark: SparkSession, tables_dir: str, out: CleaningOutputs) -> None:
+    """Write the rejected files, the clean table and its quality report.
+
+    Outputs that an earlier, stopped run finished are kept.
     """
-    run_dir = run_dir or new_run_dir(spark, "clean_records")
-    out = CleaningOutputs(
-        run_dir,
-        f"{run_dir}/clean_table",
-        f"{run_dir}/clean_csv",
-        f"{run_dir}/rejected_files",
-        f"{run_dir}/quality_report",
-    )
     rows = read_table(spark, tables_dir, "sheet_rows")
     files = read_table(spark, tables_dir, "sheet_files")
     if not completed(spark, out.rejected_files):
         rejected = validate_files(files, rows).where(F.col("status") != "ok")
         rejected.write.mode("overwrite").parquet(out.rejected_files)
+        note_write(spark, out.rejected_files)
     if not completed(spark, out.clean_table):
         clean_sheet_rows(rows, files).write.mode("overwrite").parquet(out.clean_table)
-    clean = spark.read.parquet(out.clean_table)
-    if not completed(spark, out.clean_csv):
-        write_csv(clean_csv_text(clean), out.clean_csv)
+        note_write(spark, out.clean_table)
     if not completed(spark, out.quality_report):
-        write_json_document(quality_report_of(clean), out.quality_report)
+        write_json_document(quality_report_of(spark.read.parquet(out.clean_table)), out.quality_report)
+        note_write(spark, out.quality_report)
+
+
+def write_clean_csv(spark: SparkSession, out: CleaningOutputs) -> None:
+    """Write the clean table as CSV, unless that is done."""
+    if not completed(spark, out.clean_csv):
+        write_csv(clean_csv_text(spark.read.parquet(out.clean_table)), out.clean_csv)
+        note_write(spark, out.clean_csv)
+
+
+def run_cleaning(spark: SparkSession, tables_dir: str) -> CleaningOutputs:
+    """Run the cleaning stage and write all its outputs into a new folder."""
+    out = cleaning_outputs(new_run_dir(spark, "clean_records"))
+    write_clean(spark, tables_dir, out)
+    write_clean_csv(spark, out)
     return out
 
 
@@ -121,12 +144,17 @@ def clean_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out.clean_table)
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality report of a cleaning run."""
-    out = run_cleaning(spark, tables_dir)
+def read_quality_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(
         "nb_lignes_sortie long, compte_publie map<string,long>, dates_vides map<string,long>"
-    ).json(out.quality_report)
+    ).json(path)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality report of all delivered sheet lines, without writing the clean table."""
+    path = f"{new_run_dir(spark, 'quality_report')}/quality_report"
+    write_json_document(quality_report_of(clean_records_frame(spark, tables_dir)), path)
+    return read_quality_report(spark, path)
 
 
 def validate_sheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,6 +229,13 @@ SELECT {_first('nom')}, {_first('prenom')}, {_first('date_naissance')}, {_first(
 FROM l GROUP BY key_nom, key_prenom, key_naissance, key_annee
 """
 
+def records_with_keys_sql(lines: str = "true") -> str:
+    """Clean records, after their match key, of the sheet lines that meet a condition."""
+    records = CLEAN_RECORDS_SQL.replace("FROM sheet_rows WHERE", f"FROM sheet_rows WHERE {lines} AND", 1)
+    lines_part, _, values = records.rpartition("\nSELECT ")
+    return f"{lines_part}\nSELECT {', '.join(MATCH_KEY)}, {values}"
+
+
 QUALITY_REPORT_SQL = f"""
 WITH c AS ({CLEAN_RECORDS_SQL})
 SELECT count(*)::BIGINT AS nb_lignes_sortie,

@@ -8,7 +8,7 @@ parts) and rely only on aggregates with a map-side phase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scolaria.functions import sql_expressions as q
@@ -28,15 +28,23 @@ def unpivot(df: DataFrame, columns, keep=()) -> DataFrame:
 
 
 def column_null_profile_of(rows: DataFrame) -> DataFrame:
-    cells = unpivot(rows.select(*RECORD_COLUMNS), RECORD_COLUMNS).withColumn(
-        "_clean", clean_text(F.col("value"))
+    # Each value is counted and cleaned once; what follows works on distinct values.
+    values = unpivot(rows.select(*RECORD_COLUMNS), RECORD_COLUMNS).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return cells.groupBy("column_name").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-        F.count_if(F.col("_clean") == "").alias("blanks"),
-        F.count_if(F.col("_clean") != "").alias("filled"),
-        F.count_distinct("value").alias("distinct_raw"),
-        F.count_distinct(F.nullif(F.col("_clean"), F.lit(""))).alias("distinct_clean"),
+    cleaned = values.groupBy("column_name", clean_text(F.col("value")).alias("text")).agg(
+        F.sum("n").alias("n"), F.count("value").alias("spellings")
+    )
+
+    def cells(kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("n"))), F.lit(0))
+
+    return cleaned.groupBy("column_name").agg(
+        cells(F.col("text").isNull()).alias("nulls"),
+        cells(F.col("text") == "").alias("blanks"),
+        cells(F.col("text") != "").alias("filled"),
+        F.sum("spellings").alias("distinct_raw"),
+        F.count_if(F.col("text") != "").alias("distinct_clean"),
     ).select(
         "column_name", *[F.col(c).cast("long") for c in ("nulls", "blanks", "filled", "distinct_raw", "distinct_clean")]
     )

@@ -6,9 +6,7 @@ cluster's shared directory and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scolaria.operators.modelling import explode_list
@@ -18,7 +16,7 @@ from scolaria.plans.warehouse import WarehouseBuild, flatten
 from scolaria.schema import WAREHOUSE_TABLES
 from scolaria.sources.files import as_csv_text, write_csv
 from scolaria.sources.sheets import read_table
-from scolaria.storage import completed, new_run_dir
+from scolaria.storage import completed, new_run_dir, note_write
 
 
 def staged_build(spark: SparkSession, tables_dir: str, job: str) -> WarehouseBuild:
@@ -95,20 +93,18 @@ def export_tables(tables: dict[str, DataFrame], flat: DataFrame, out_dir: str) -
     """Write each table and the flat view as CSV (a folder of part files named
     ``<table>.csv``); return file_name and data rows written. Files that a
     stopped run finished in ``out_dir`` are kept."""
-    results = []
-    for name, df in list(tables.items()) + [("dwh_flat", flat)]:
-        path = f"{out_dir}/{name}.csv"
-        if not completed(df.sparkSession, path):
-            write_csv(as_csv_text(df, bool_null=""), path)
-        written = df.sparkSession.read.option("header", True).option("multiLine", True).option(
-            "escape", '"'
-        ).csv(path)
-        results.append(
-            written.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-                F.lit(f"{name}.csv").alias("file_name"), "row_count"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), results)
+    counts = []
+    for name, df in [*tables.items(), ("dwh_flat", flat)]:
+        spark, path = df.sparkSession, f"{out_dir}/{name}.csv"
+        if completed(spark, path):
+            rows = df.count()
+        else:
+            seen = Observation()
+            write_csv(as_csv_text(df.observe(seen, F.count(F.lit(1)).alias("rows")), bool_null=""), path)
+            note_write(spark, path)
+            rows = seen.get["rows"]
+        counts.append((f"{name}.csv", rows))
+    return flat.sparkSession.createDataFrame(counts, "file_name string, row_count long")
 
 
 def export_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scolaria.schema import RECORD_COLUMNS, REQUIRED_HEADERS
+from scolaria.schema import REQUIRED_HEADERS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,7 +67,3 @@ def with_source_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn(
         "_ord", F.struct(F.col("loaded_at"), F.col("file_id"), F.col("sheet_row"), F.col("row_id"))
     )
-
-
-def cell_columns() -> tuple[str, ...]:
-    return RECORD_COLUMNS

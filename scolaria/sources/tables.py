@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scolaria.storage import completed, read_written, write_then_read
+from scolaria.storage import completed, note_write, read_written, write_then_read
 
 
 class TableStore:
@@ -60,6 +60,7 @@ class TableStore:
             schema = self.spark.createDataFrame([(df.schema.json(),)], "schema string")
             schema.coalesce(1).write.mode("overwrite").text(f"{p}_schema")
         out = write_then_read(df, p, partition_by)
+        note_write(self.spark, p)
         self._schemas[(version, table)] = df.schema
         return out
 

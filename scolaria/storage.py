@@ -24,12 +24,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point SparkContext checkpoints at the shared root if they are not set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{shared_root(spark)}/scolaria/{job}/{uuid.uuid4().hex}"
@@ -51,6 +45,37 @@ def completed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def _write_marks(path: str) -> str:
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return f"{folder}/_writes/{name}-"
+
+
+def note_write(spark: SparkSession, path: str) -> None:
+    """Leave an empty file beside an output for this write of it."""
+    fs, mark = _fs_path(spark, _write_marks(path) + uuid.uuid4().hex)
+    fs.create(mark).close()
+
+
+def count_writes(spark: SparkSession, path: str) -> int:
+    """How often an output was written, over all runs that worked in its folder."""
+    fs, marks = _fs_path(spark, _write_marks(path) + "[0-9a-f]" * 32)
+    return len(fs.globStatus(marks) or [])
+
+
+class RunFolder:
+    """A new folder of one run, which may therefore also remove what it holds."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path = spark, new_run_dir(spark, job)
+
+    def remove(self, name: str) -> None:
+        """Remove the subfolder ``name`` and all in it."""
+        if not name.isidentifier():
+            raise ValueError(f"not the name of a subfolder: {name}")
+        fs, folder = _fs_path(self.spark, f"{self.path}/{name}")
+        fs.delete(folder, True)
+
+
 def write_then_read(df, path: str, partition_by=()):
     """Write ``df`` as Parquet to ``path`` and read it back with the same schema
     (an empty result writes no data file, so the schema cannot be inferred)."""
