@@ -1,9 +1,10 @@
 """Document quality from supervised subword embeddings.
 
-A document is the average of learned vectors: one for each word and one for
-each run of 3 to 5 characters in it, all hashed into a table of fixed size. Two
-vectors are set apart: one that every document has, and one for each word that
-repeats the word before it, whichever word that is. A softmax over a linear layer gives the label.
+A document is the average of learned vectors: one for each word, one for each
+run of 3 to 5 characters in it, and one for each pair of neighbouring words, all
+hashed into a table of fixed size, and one that every document has. Pairs are
+hashed by the difference of their words, so all pairs of a word with itself
+share a vector. A softmax over a linear layer gives the label.
 Vectors and layer are trained together by stochastic gradient descent in numpy.
 
 The model learns from a bounded sample of labelled rows (``SAMPLE``), which
@@ -22,11 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scolaria.llm.words import runs, split_words, sums
+from scolaria.llm.words import runs, split_words
 
-BUCKETS = 1 << 16
-#: Buckets set apart, and how many they are.
-SHARED, AGAIN, APART = 0, 1, 2
+#: Vectors of words and runs of characters, and of pairs.
+BUCKETS, PAIRS = 1 << 16, 1 << 12
+#: The vector that every document has comes last.
+SHARED = BUCKETS + PAIRS
 CHARACTERS = (3, 4, 5)
 #: Labelled documents to learn from, at most; taken by a hash of their id.
 SAMPLE = 2500
@@ -41,14 +43,16 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     differs from the same inside it. The first feature is the word itself.
     """
     n = len(words)
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, n], words), ">\n<")[0].as_py() if n else ""
+    if not n:
+        return np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, n], words), ">\n<")[0].as_py()
     codes = np.frombuffer(f"<{joined}>\n".encode("utf-32-le"), dtype=np.uint32)
     length = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 2
     start = np.cumsum(length + 1) - length - 1
     odd = np.uint32(0x01000193)
     place = np.arange(len(codes)) - np.repeat(start, length + 1)
-    power = np.cumprod(np.full(int(length.max(initial=0)) + 1, odd, dtype=np.uint32), dtype=np.uint32)
-    whole = np.add.reduceat(codes * power[place], start, dtype=np.uint32) if n else np.zeros(0, np.uint32)
+    power = np.cumprod(np.full(int(length.max()) + 1, odd, dtype=np.uint32), dtype=np.uint32)
+    whole = np.add.reduceat(codes * power[place], start, dtype=np.uint32)
     hashes, owner = [whole], [np.arange(n)]
     word_of = np.repeat(np.arange(n), length + 1)
     for size in CHARACTERS:
@@ -61,10 +65,15 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate(owner)
     by = np.argsort(owner, kind="stable")
     value = np.concatenate(hashes)[by]
-    buckets = (value ^ (value >> np.uint32(15))) % np.uint32(BUCKETS - APART) + np.uint32(APART)
+    buckets = (value ^ (value >> np.uint32(15))) % np.uint32(BUCKETS)
     return buckets, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
 
 
+def pair_features(words: np.ndarray) -> np.ndarray:
+    """Buckets of neighbouring words, given the bucket of each word itself."""
+    return BUCKETS + (words[1:].astype(np.int64) - words[:-1]) * 0x9E3779B1 % (1 << 32) % PAIRS
+
+
 def _counts(text: str | None) -> dict:
     """Buckets of one text with their shares."""
     words, _ = split_words(pa.array([text or ""]))
@@ -72,8 +81,9 @@ def _counts(text: str | None) -> dict:
     codes = distinct.indices.to_numpy()
     times = np.bincount(codes, minlength=len(distinct.dictionary))
     buckets, offsets = word_features(distinct.dictionary)
-    total = np.bincount(buckets, weights=np.repeat(times, np.diff(offsets)), minlength=BUCKETS)
-    total[SHARED], total[AGAIN] = 1, (codes[1:] == codes[:-1]).sum()
+    total = np.bincount(buckets, weights=np.repeat(times, np.diff(offsets)), minlength=SHARED + 1)
+    total += np.bincount(pair_features(buckets[offsets[:-1]][codes]), minlength=SHARED + 1)
+    total[SHARED] = 1
     used = np.flatnonzero(total)
     share = total[used] / total.sum()
     return {"buckets": used.astype("<u4").tobytes(), "shares": share.astype("<f4").tobytes()}
@@ -100,7 +110,7 @@ class QualityModel:
     def train(cls, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> QualityModel:
         """Learn from documents given as buckets and their shares."""
         rng = np.random.default_rng(SEED)
-        vectors = rng.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
+        vectors = rng.uniform(-1 / SIZE, 1 / SIZE, (SHARED + 1, SIZE)).astype(np.float32)
         layer = np.zeros((SIZE, 2), dtype=np.float32)
         steps, done = EPOCHS * -(-len(bags) // BATCH), 0
         for _ in range(EPOCHS):
@@ -129,11 +139,12 @@ class QualityModel:
         codes = distinct.indices.to_numpy()
         value = np.concatenate([[0.0], np.cumsum((total[bounds[1:]] - total[bounds[:-1]])[codes])])
         count = np.concatenate([[0], np.cumsum(np.diff(bounds)[codes])])
-        same = np.concatenate([[False], codes[1:] == codes[:-1]])[: len(codes)]
-        same[offsets[:-1][offsets[:-1] < len(codes)]] = False
-        again = sums(same, offsets)
-        summed = value[offsets[1:]] - value[offsets[:-1]] + self.weights[SHARED] + again * self.weights[AGAIN]
-        return 1 / (1 + np.exp(-summed / (count[offsets[1:]] - count[offsets[:-1]] + 1 + again)))
+        # A text of n words has n - 1 pairs, which begin at all its words but the last.
+        pairs = np.concatenate([[0.0], np.cumsum(self.weights[pair_features(buckets[bounds[:-1]][codes])], dtype=np.float64)])
+        n_pairs = np.maximum(np.diff(offsets) - 1, 0)
+        first = np.minimum(offsets[:-1], len(pairs) - 1)
+        summed = value[offsets[1:]] - value[offsets[:-1]] + self.weights[SHARED] + pairs[first + n_pairs] - pairs[first]
+        return 1 / (1 + np.exp(-summed / (count[offsets[1:]] - count[offsets[:-1]] + 1 + n_pairs)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
@@ -156,7 +167,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
         .collect()
     )
     if not rows:
-        return QualityModel(np.zeros(BUCKETS, dtype=np.float32))
+        return QualityModel(np.zeros(SHARED + 1, dtype=np.float32))
     rows.sort(key=lambda r: (r.doc_id, r.quality, bytes(r.buckets)))
     bags = [(np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.shares, "<f4")) for r in rows]
     return QualityModel.train(bags, np.array([r.quality for r in rows]))

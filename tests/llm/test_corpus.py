@@ -250,6 +250,29 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert right > 0.9
 
 
+def test_quality_of_texts_without_words(spark):
+    docs = [(3 * i, "good words here" if i % 2 else "bad bad bad") for i in range(40)] + [(200, ""), (201, None), (202, " \n"), (203, "x")]
+    labels = [(i, int("good" in (t or ""))) for i, t in docs]
+    rows, marks = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, quality int")
+    scored = {r.doc_id: r for r in quality_model.document_quality(rows.coalesce(1), marks).collect()}
+    assert len(scored) == len(docs) and all(0 <= r.score <= 1 for r in scored.values())
+    assert scored[200].score == scored[201].score == scored[202].score
+    assert all(r.predicted == dict(labels)[i] for i, r in scored.items() if i < 120)
+    empty = rows.where("text is null or text = ''")
+    assert len(quality_model.document_quality(empty, marks).collect()) == 2
+    assert {r.score for r in quality_model.document_quality(rows, marks.limit(0)).collect()} == {0.5}
+    assert quality_model.document_quality(rows.limit(0), marks).collect() == []
+
+
+def test_quality_score_is_that_of_the_learned_vectors():
+    model = quality_model.QualityModel(np.random.default_rng(3).normal(size=quality_model.SHARED + 1).astype(np.float32))
+    texts = ["a b b c", "", "one", "b b", "c  é\n é"]
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        bag = quality_model._counts(text)
+        odds = np.frombuffer(bag["shares"], "<f4") @ model.weights[np.frombuffer(bag["buckets"], "<u4")]
+        assert abs(score - 1 / (1 + np.exp(-odds))) < 1e-5
+
+
 def test_repeated_spans_match_brute_force(spark):
     rng = random.Random(4)
     base = [f"w{i}" for i in range(300)]
