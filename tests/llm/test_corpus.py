@@ -344,6 +344,38 @@ def test_main_text_beside_a_teaser_and_link_lists_inside_main():
     assert main_text.main_blocks(main) == ["Title", prose, "Source", prose]
 
 
+def test_main_text_where_end_tags_are_left_out_and_frames_are_marked():
+    prose = "This is the text that we have on the page, and it is as long as it has to be for a decision."
+    menu, end = "<nav><a href=/>Home</a></nav>", "<footer>Imprint</footer>"
+    pages = {
+        f"<html><head><title>T</title><meta charset=utf-8><body>{menu}<p>{prose}</p>": [prose],
+        f"<head><title>T</title><p>{prose}": [prose],
+        f"<p class=ad>Buy<p>{prose}<p>{prose}": [prose, prose],
+        f"<ul><li class=share>Tell all<li>{prose}<li>{prose}</ul>": [prose, prose],
+        f"<table><tr><td class=ad>Buy<td>{prose}<tr><td>{prose}</table>": [prose, prose],
+        f"<dl><dt class=ad>Buy<dd>{prose}</dl>": [prose],
+        f"<body><form action=x>{menu}<h1>Title</h1><p>{prose}</p><input name=q></form>{end}": ["Title", prose],
+        f"<form>{menu}<p>{prose}</p>{end}</form>": [prose],
+        f'<div class="no-sidebar">{menu}<p>{prose}</p></div>': [prose],
+        f'<div class="page sidebar-right"><article><p>{prose}</p></article><div class=sidebar>Popular</div></div>': [prose],
+        f"<p>{prose} <a href=x>more</p><p>{prose}</p><p>{prose}</p>": [prose + " more", prose, prose],
+        f"<p>{prose}</p><form><p>Write to us</p><label>Name</label></form>": [prose],
+        f"<article><p>Short.</p></article><div class=comments><p>{prose}</p><p>{prose}</p></div>": ["Short."],
+        f"<article><h1>A.</h1></article><div class=ad>{prose}</div><footer>{prose * 3}</footer>": ["A."],
+    }
+    for page, texts in pages.items():
+        assert main_text.main_blocks(page) == texts, page
+
+
+def test_main_text_of_long_and_broken_pages(spark):
+    prose = "This is the text that we have on the page, and it is as long as it has to be for a decision."
+    pages = [(1, None), (2, ""), (3, f"<p>{prose}</p>" * 5000), (4, "<div></b>" * 50_000 + prose), (5, "<a href=<p <!-- <![CDATA["), (3, "x")]
+    rows = spark.createDataFrame(pages, "page_id long, html string").withColumn("url", F.lit("u")).withColumn("text", F.lit(1))
+    got = [(r.page_id, r.n_chars) for r in main_text.page_texts(rows).collect()]
+    assert len(got) == len(pages) and {(1, 0), (2, 0), (3, 5000 * (len(prose) + 1) - 1), (4, len(prose))} < set(got)
+    assert main_text.page_texts(rows.limit(0)).collect() == []
+
+
 def test_main_text_in_other_languages_and_of_short_paragraphs():
     menu = "<ul><li><a href=a>A</a></li><li><a href=b>B</a></li></ul>"
     russian = "Это длинный текст о том, как люди жили в старом городе у большой реки много лет назад. " * 3
