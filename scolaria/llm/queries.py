@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's secret; without one, a public value that only keeps results repeatable."""
-    return spark.conf.get(KEY_SETTING, "not-a-secret")
+    """The session's secret. Without one a new secret is drawn, so that nobody can
+    undo the result; it links equal values in this run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def masked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

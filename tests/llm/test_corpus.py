@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -200,6 +201,36 @@ def test_single_digit_addresses_and_month_first_dates_are_replaced(spark):
     assert [a == b for a, b in zip(got[4].split(), rows[3][1].split())] == [False, False, True]
 
 
+def test_more_formats_of_personal_data(spark):
+    # Made-up personal data.
+    values = (
+        "+15551234567 5551234567 +44 20 7946 0958|+33 6 12 34 56 78|06 12 34 56 78|0612345678|3/4/1985|03/04/1985|12 March 1985|"
+        "March 12, 1985|2/28/1850|2222-12-31|0999-01-01|GB82 WEST 1234 5698 7654 32|DE89370400440532013000|2001:db8::ff00:42:8329|"
+        "2001:0DB8:0:0:0:FF00:42:8329|fe80::1|a@b.co|A@B.CO|+1 (717) 555-0202|717-555-0202"
+    ).replace(" 5551234567 ", "|5551234567|").split("|")
+    untouched = ["GB82 WEST 1234 5698 7654 33", "31 February 1985", "12:30:45", "0.123456789", "std::add", "1700000000", "3.14", "May 1985"]
+    rows = spark.createDataFrame(list(enumerate(values + untouched + ["in " + v + ", so" for v in values])), DOCS)
+    got = [r.text for r in pseudonyms.mask_documents(rows, "k").orderBy("doc_id").collect()]
+    new = dict(zip(values, got))
+    assert got[len(values) : len(values) + len(untouched)] == untouched
+    assert got[len(values) + len(untouched) :] == [f"in {v}, so" for v in new.values()]
+    for old, made in new.items():
+        assert made != old, old
+        if not set("@:") & set(old) and "/" not in old and "March" not in old:
+            assert re.sub("[0-9]", "9", made) == re.sub("[0-9]", "9", old)
+    digits = {v: re.sub("[^0-9]", "", made) for v, made in new.items()}
+    assert digits["+33 6 12 34 56 78"][-8:] == digits["06 12 34 56 78"][-8:] == digits["0612345678"][-8:]
+    assert digits["+1 (717) 555-0202"][1:] == digits["717-555-0202"] and digits["+15551234567"][1:] == digits["5551234567"]
+    assert new["a@b.co"] == new["A@B.CO"]
+    assert new["2001:db8::ff00:42:8329"] == new["2001:0DB8:0:0:0:FF00:42:8329"] != new["fe80::1"]
+    for account in ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"):
+        plain = new[account].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    parse = lambda text, form: dt.datetime.strptime(text, form)
+    assert parse(new["3/4/1985"], "%d/%m/%Y") == parse(new["03/04/1985"], "%d/%m/%Y")
+    assert parse(new["12 March 1985"], "%d %B %Y") == parse(new["March 12, 1985"], "%B %d, %Y")
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_places_each_document_once(seed):
     rng = random.Random(seed)
