@@ -6,10 +6,13 @@ diagonals (place in the text minus place in the passage). So q-grams shared
 with the benchmark are counted in overlapping diagonal bands, and only bands
 that reach the bound are aligned, inside the band, to count the edits.
 
-Texts are compared with A-Z lower-cased and white space as spaces. Passages
-shorter than ``MIN_CHARS`` share too few q-grams with an edited copy to tell it
-from chance, so they are looked for as exact copies between word boundaries. The
-benchmark goes to tasks in blocks of bounded size, one pass each.
+Texts are compared with A-Z lower-cased and white space as spaces. An edited copy
+of a passage under ``MIN_CHARS`` need not share any q-gram, so those are looked
+for as exact copies between word boundaries. The benchmark goes to tasks in
+blocks of bounded size, one pass each, and one block is held at a time.
+
+Null texts hold no passage and null items are not looked for. Repeated documents
+and items each count by themselves; empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -26,9 +29,10 @@ from pyspark.sql import functions as F
 
 from scolaria.llm.repeated_spans import ODD, range_hashes
 from scolaria.llm.words import runs
+from scolaria.storage import new_run_dir, write_then_read
 
 Q = 8
-MIN_CHARS = 40
+MIN_CHARS = 16
 #: Edits that a passage may have, as a share of its length.
 MAX_EDITS = 0.08
 #: Benchmark characters that one pass over the documents looks for.
@@ -241,22 +245,21 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> It
         yield Passages([(r.item_id, r.text) for r in rows.collect() if r.item_id is not None])
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, text_col: str = "text") -> DataFrame:
-    """``docs`` and a column ``name`` with the benchmark passages in each text."""
-    found = [passage_matches(F.col(text_col), block) for block in benchmark_blocks(benchmark)]
-    return docs.select("*", F.concat(*found).alias(name))
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, columns unchanged."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return with_matches(packed, benchmark, "matches").where(F.size("matches") == 0).select("row.*")
+    folder = new_run_dir(docs.sparkSession, "decontamination")
+    for i, block in enumerate(benchmark_blocks(benchmark)):
+        if i:  # what the blocks before have left
+            docs = write_then_read(docs, f"{folder}/{i}")
+        found = docs.select(F.struct("*").alias("row"), passage_matches(F.col(text_col), block).alias("matches"))
+        docs = found.where(F.size("matches") == 0).select("row.*")
+    return docs
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark passage in a document: edits, and where it ends."""
-    return (
-        with_matches(docs.select("doc_id", "text"), benchmark, "matches")
-        .select("doc_id", F.explode("matches").alias("m"))
-        .select("doc_id", F.col("m.item").alias("item_id"), "m.edits", "m.end_char")
-    )
+    folder = new_run_dir(docs.sparkSession, "decontamination")
+    for i, block in enumerate(benchmark_blocks(benchmark)):
+        found = docs.select("doc_id", F.explode(passage_matches(F.col("text"), block)).alias("m"))
+        found.select("doc_id", F.col("m.item").alias("item_id"), "m.edits", "m.end_char").write.parquet(f"{folder}/block={i}")
+    return docs.sparkSession.read.schema("doc_id bigint, item_id bigint, edits int, end_char bigint").parquet(f"{folder}/block=*")

@@ -27,6 +27,8 @@ from scolaria.llm.words import runs, split_words
 
 WINDOW = 20
 BLOCK = WINDOW // 2
+#: Text that one slice of the documents or of their lookups stands for.
+SLICE_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 ODD, ODD_WORD = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -225,10 +227,13 @@ def remove_repeated_spans(docs: DataFrame, slices: int | None = None) -> DataFra
     ``kept`` has the words that stay, joined by spaces. Rows with one doc_id are
     versions of one document and do not count as earlier than each other; rows
     without an id come last. Null texts have no words. ``slices`` is how finely
-    lookups and documents are divided; by default it follows the session's
-    shuffle partitions, so a slice stays small as partitions grow with the data.
+    lookups and documents are divided; by default it grows with the texts, so
+    that a task holds a slice of bounded size however large the corpus is.
     """
-    n = slices or max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if slices is None:
+        size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+        slices = 64 + size // SLICE_BYTES
+    n = int(slices)
     texts = docs.select(part_of(F.col("doc_id"), n).alias("part"), "doc_id", "text")
     hits = texts.select("doc_id", "text").mapInArrow(_anchors(n), PACKED).groupBy("part").applyInArrow(_hits(n), PACKED)
     around = texts.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(_candidates(n), PACKED)

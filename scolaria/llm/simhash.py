@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scolaria.operators.links import linked_groups
+from scolaria.llm.connected import connected_keys
 from scolaria.storage import new_run_dir, write_then_read
 
 BITS = 64
@@ -66,8 +66,13 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return simhash(text)
 
 
+def _signed(bits: int) -> int:
+    """64 bits as a long."""
+    return bits - (1 << BITS) if bits >> (BITS - 1) else bits
+
+
 def _masks(width: int, radius: int) -> list[int]:
-    return [sum(1 << i for i in c) for r in range(radius + 1) for c in combinations(range(width), r)]
+    return [_signed(sum(1 << i for i in c)) for r in range(radius + 1) for c in combinations(range(width), r)]
 
 
 def _probe(segment: int, value: Column, mask: Column) -> Column:
@@ -96,7 +101,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int) -> Da
     edges = [BITS * i // segments for i in range(segments + 1)]
     entries, probes = [], []
     for i, (low, high) in enumerate(zip(edges, edges[1:])):
-        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
+        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(_signed((1 << (high - low)) - 1)))
         entries.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
         ball = F.lit(_masks(high - low, radius)).cast("array<bigint>")
         probes.append(F.transform(ball, partial(_probe, i, value)))
@@ -125,7 +130,7 @@ def near_duplicate_groups(
         prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), f"{folder}/distinct"
     )
     segments = segment_count(distinct.count(), max_bits)
-    linked = linked_groups(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
+    linked = connected_keys(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
     grouped = distinct.join(linked, distinct["fingerprint"] == linked["key"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scolaria.operators.links import linked_groups
+from scolaria.llm.connected import connected_keys
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -172,7 +172,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
 def alias_decisions(links: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
     """(address, alias_verdict) for addresses whose component holds a decided one."""
     pairs = links.select(url_address(F.col("source")).alias("a"), url_address(F.col("target")).alias("b"))
-    named = linked_groups(pairs)
+    named = connected_keys(pairs)
     url = F.concat(F.lit("http://"), F.col("key"))
     own = rule_verdict(fitting_rule(url_host(url), url_path(url), rules), rules)
     decided = named.groupBy("component").agg(F.min(own).alias("alias_verdict")).where("alias_verdict is not null")
