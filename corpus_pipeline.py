@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage
 before it kept. Its result is written as Parquet in the shared folder and read
-again, so a lost executor or a restart never goes back past one stage.
+again, so a lost executor never costs more than one stage. A run with a name can
+be started again after a stop: it goes on after the last stage that finished.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scolaria.llm import decontamination, packing, pseudonyms, repetition, simhash
 from scolaria.llm.queries import SEQUENCE_TOKENS, pseudonym_key, table
-from scolaria.storage import new_run_dir, write_then_read
+from scolaria.storage import completed, new_run_dir, shared_root, write_then_read
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 
@@ -53,10 +54,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table."""
-    folder = new_run_dir(spark, "corpus")
+def run(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
+    """All stages over the documents table, or those that run ``run_name`` has left to do."""
+    folder = f"{shared_root(spark)}/scolaria/corpus/{run_name}" if run_name else new_run_dir(spark, "corpus")
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = write_then_read(stage(spark, docs, tables_dir), f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        docs = spark.read.parquet(path) if completed(spark, path) else write_then_read(stage(spark, docs, tables_dir), path)
     return docs
