@@ -1,7 +1,8 @@
 """Approximate statistics over the raw sheet lines.
 
-Description lengths use a mergeable quantile summary. People and companies are
-counted exactly: one grouped count reads the table once, as a sketch would.
+Description lengths use a mergeable quantile summary, and people a mergeable
+sketch of distinct values. Companies are counted exactly: one grouped count
+reads the table once, as a sketch would.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from scolaria.operators.cleaning import match_keys_of_raw
 from scolaria.sources.sheets import read_table
 
 
+#: A sketch has 2 to this power of slots, for an error under 1 %. Up to a tenth as
+#: many people it keeps the hashes themselves, so small groups are counted exactly.
+SKETCH_BITS = 14
+
+
 def approx_distinct_persons_of(rows: DataFrame) -> DataFrame:
     keyed = match_keys_of_raw(rows.select("row_id", "nom", "prenom", "date_naissance", "annee", "ecole"), keep=("row_id", "ecole"))
     keyed = keyed.select(
         F.col("key_annee").alias("annee"), clean_text(F.col("ecole")).alias("school"),
-        F.struct("key_nom", "key_prenom", "key_naissance").alias("_person"),
+        F.xxhash64("key_nom", "key_prenom", "key_naissance").alias("_person"),
     )
-    return keyed.groupBy("annee", "school").agg(F.count_distinct("_person").alias("persons"))
+    sketch = F.hll_sketch_agg("_person", SKETCH_BITS)
+    return keyed.groupBy("annee", "school").agg(F.hll_sketch_estimate(sketch).alias("persons"))
 
 
 def approx_distinct_persons_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct people per year and school, counted exactly."""
+    """Distinct people per year and school, estimated from a sketch for each group."""
     return approx_distinct_persons_of(read_table(spark, tables_dir, "sheet_rows"))
 
 
