@@ -1,22 +1,24 @@
 """License mentions found by ordered signature rules.
 
-Each license name is combined with each way of citing a license, which gives
-some hundred rules, each a regular expression over the text's words. Licenses
-whose own text does not name them have a rule for its first sentence. A rule
-runs only on texts holding its keyword. Where detections overlap, one that lies
+Licenses are known by sentences of their own texts and notices, by identifiers
+that stand for themselves, and by their names together with a way of citing a
+license, which gives some hundred rules, each a regular expression over the
+text's words. A rule runs only on texts holding its keyword. Where detections overlap, one that lies
 inside a detection of a higher-ranked rule is dropped, so "gnu general public
 license version 3" is not also read as the license without a version.
 
 Words are lower-cased runs of digits, ASCII letters and all characters beyond
-ASCII. Every text is read whole; a null text counts as empty.
+ASCII. Every text is read whole, in time that grows with its length; a null text
+counts as empty, and repeated documents are scanned each.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,7 +46,8 @@ NAMES = {
     "apache-2": ("apache", "apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?"),
     "apache": ("apache", "apache(?: software)?"),
     "artistic-2": ("artistic", "artistic(?: license)?(?: version| v)? ?2(?: 0)?"),
-    "artistic": ("artistic", "artistic"),
+    # Without one of these before it, artistic license is what writers take.
+    "artistic": ("artistic", "(?:(?<= the )|(?<= perl )|(?<= identifier )|(?<= license ))artistic"),
     "boost-1": ("boost", "boost software(?: license)?"),
     "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     "bsd-3-clause": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
@@ -102,6 +105,13 @@ SPELLINGS = (
     ("lgpl", "lesser general", "(?:gnu )?lesser general public license"),
     ("lgpl", "library general", "(?:gnu )?library general public license"),
     ("mit", "expat", "expat"),
+    ("gpl-2", "gpl", "(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3", "gpl", "(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", "(?:gnu )?lgpl ?v?2 1(?: only| or later)?"),
+    ("lgpl-3", "lgpl", "(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3", " agpl", "(?:gnu )?agpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("mpl-2", "mpl", "mpl ?v?2 0"),
+    ("epl-2", "epl", "epl ?v?2 0"),
 )
 
 #: (label, keyword, pattern) of licenses known by their own text.
@@ -111,14 +121,38 @@ TEXTS = (
     ("isc", "hereby granted", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("apache-2", "in compliance", "you may not use (?:this|these) files? except in compliance with the license"),
+    ("bsd-3-clause", "to endorse", "neither the names? of .{1,80}? nor the names of (?:its|their) contributors may be used to endorse"),
+    ("zlib", "held liable", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("cc0", "waived all", "waived all copyright and related or neighboring rights"),
+    ("cddl-1", "common development", "common development and distribution license"),
+    ("ms-pl", "accompanying software", "this license governs use of the accompanying software"),
+    ("wtfpl", "what the fuck", "do what the fuck you want to"),
+    ("cc-by", "attribution", "creative commons attribution(?: [1-4] 0)?(?: international| unported)? licen[cs]e"),
+    ("cc-by-sa", "attribution", "creative commons attribution share ?alike(?: [1-4] 0)?(?: international| unported)?"),
+    ("cc-by-nd", "attribution", "creative commons attribution no ?deriv(?:atives|s)?(?: [1-4] 0)?"),
+    ("cc-by-nc-sa", "attribution", "creative commons attribution non ?commercial share ?alike(?: [1-4] 0)?"),
+    ("cc-by-nc-nd", "attribution", "creative commons attribution non ?commercial no ?deriv(?:atives|s)?(?: [1-4] 0)?"),
+    ("cc-by-nc", "attribution", "creative commons attribution non ?commercial(?! share| no)(?: [1-4] 0)?"),
+    ("cc-by", "cc by", "cc by [1-4] 0"),
+    ("cc-by-sa", "cc by", "cc by sa [1-4] 0"),
+    ("cc-by-nd", "cc by", "cc by nd [1-4] 0"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa [1-4] 0"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd [1-4] 0"),
 )
 
 #: Ways of citing a license, strongest first: (pattern around the name, weight of a find).
+#: Where the name is a group, other licenses may be named before it, so only the name counts as found.
 CITATIONS = (
     ("spdx license identifier {}", 1.0),
+    ("spdx license identifier (?:[a-z0-9]+ ){{1,12}}?(?:or|and) ({})", 1.0),
     ("(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: license)?", 0.95),
     ("(?:subject to|governed by|covered by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{}(?: license)?", 0.9),
     ("under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?{} licen[cs]e", 0.85),
+    ("dual licen[cs]ed (?:under )?(?:the )?{}", 0.85),
+    ("licen[cs]ed (?:under )?(?:the )?(?:[a-z0-9]+ ){{1,8}}?(?:or|and) (?:the )?({})", 0.8),
+    ("{} licen[cs]ed", 0.7),
     ("licen[cs]e {}", 0.6),
     ("{} licen[cs]e", 0.5),
 )
@@ -126,6 +160,7 @@ CITATIONS = (
 #: Every citation and every license text holds one of these.
 CITING = (
     b"licen", b" under ", b"subject to", b"governed by", b"covered by", b"hereby granted", b"binary forms", b"unencumbered",
+    b" cc by ", b"attribution", b"to endorse", b"held liable", b"waived all", b"what the fuck",
 )
 
 _SEPARATORS = bytes(b if b in range(0x30, 0x3A) or b in range(0x61, 0x7B) or b > 0x7F else 0x20 for b in range(256))
@@ -146,7 +181,6 @@ class Rule:
     weight: float
 
 
-@lru_cache
 def rules() -> tuple[Rule, ...]:
     """All signatures in order of rank; names with a version rank before those without."""
     names = [(label, *x) for label, x in NAMES.items()] + list(SPELLINGS)
@@ -162,34 +196,46 @@ def rules() -> tuple[Rule, ...]:
     )
 
 
-def detections(padded: bytes) -> list[tuple[int, int, str, float]]:
+def detections(padded: bytes, signatures: Sequence[Rule]) -> list[tuple[int, int, str, float]]:
     """(start, end, label, weight) in a text of words with a space around each,
     without those inside a detection of higher rank."""
     if not any(w in padded for w in CITING):
         return []
-    present = {k: k in padded for k in {r.keyword for r in rules()}}
+    present = {k: k in padded for k in {r.keyword for r in signatures}}
     kept: list[tuple[int, int, str, float]] = []
-    for rule in rules():
-        if present[rule.keyword]:
-            for m in rule.pattern.finditer(padded):
-                if not any(s <= m.start() and m.end() <= e for s, e, _, _ in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.weight))
+    #: Where kept detections start, in order, and how far those up to each one reach.
+    starts: list[int] = []
+    reach: list[int] = []
+    for rule in signatures:
+        if not present[rule.keyword]:
+            continue
+        new = []
+        for m in rule.pattern.finditer(padded):
+            start, end = m.span(rule.pattern.groups)
+            before = bisect_right(starts, start)
+            if not before or reach[before - 1] < end:
+                new.append((start, end, rule.label, rule.weight))
+        if new:
+            kept = sorted(kept + new)
+            starts = [start for start, *_ in kept]
+            reach = list(accumulate((end for _, end, *_ in kept), max))
     return kept
 
 
-def scan(text: str | None) -> dict:
-    """Findings for one text; word positions count from 0."""
+def scan(text: str | None, signatures: Sequence[Rule] | None = None) -> dict:
+    """Findings for one text, by ``rules`` or the given ones; word positions count from 0."""
     words = (text or "").encode().translate(_FOLD).split()
     padded = b" " + b" ".join(words) + b" "
     places, found = [], set()
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
-        at = padded.find(wanted)
+        at, before, word = padded.find(wanted), 0, 0
         while at >= 0:
-            places.append(padded.count(b" ", 0, at))
+            word += padded.count(b" ", before, at)
+            places.append(word)
             found.add(label)
-            at = padded.find(wanted, at + 1)
-    cited = detections(padded)
+            at, before = padded.find(wanted, at + 1), at
+    cited = detections(padded, rules() if signatures is None else signatures)
     return {
         "n_words": len(words),
         "n_base": len(places),
@@ -210,8 +256,9 @@ def license_findings(text: Column) -> Column:
             [(n, pa.int64()) for n in ("n_words", "n_base", "first_word", "last_word")]
             + [("base_labels", pa.list_(pa.string())), ("labels", pa.list_(pa.string())), ("score", pa.float64())]
         )
+        signatures = rules()
         for texts in batches:
-            yield pa.array([scan(t.as_py()) for t in texts], type=kind)
+            yield pa.array([scan(t.as_py(), signatures) for t in texts], type=kind)
 
     return findings(text)
 

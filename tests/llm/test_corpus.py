@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -356,6 +357,47 @@ def test_licenses_without_version_in_notices_and_by_their_text():
         assert license_scan.scan(text)["labels"] == labels, text
 
 
+def test_license_identifiers_dual_licenses_and_plain_words():
+    for text, labels in {
+        "This project is MIT licensed.": ["mit"],
+        "dual licensed MIT or Apache 2.0": ["apache-2", "mit"],
+        "Licensed under either the MIT license or the Apache License, Version 2.0": ["apache-2", "mit"],
+        "Text: CC-BY-SA 4.0": ["cc-by-sa"],
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2", "mit"],
+        "She took some artistic license with the plot": [],
+        "under the Artistic License": ["artistic"],
+        "you may not use this file except in compliance with the License": ["apache-2"],
+        "the attribution of this poem to her": [],
+    }.items():
+        assert license_scan.scan(text)["labels"] == labels, (text, license_scan.scan(text)["labels"])
+
+
+def test_license_phrases_match_a_plain_search():
+    rng = random.Random(8)
+    pool = "under the MIT license Apache version 2 cc by nc , - é under the mit License".split()
+    for _ in range(300):
+        text = " ".join(rng.choice(pool) for _ in range(rng.randint(0, 40)))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text))
+        places = [(i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        got = license_scan.scan(text)
+        assert (got["n_words"], got["n_base"], got["base_labels"]) == (len(words), len(places), sorted({x for _, x in places}))
+        assert (got["first_word"], got["last_word"]) == ((min(places)[0], max(places)[0]) if places else (None, None))
+
+
+def test_many_license_mentions_take_linear_time():
+    signatures = license_scan.rules()
+
+    def seconds(n: int) -> float:
+        text = "licensed under the mit license and the gpl v3 license , " * n
+        start = time.process_time()
+        license_scan.scan(text, signatures)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 12 * seconds(4_000) + 0.5
+
+
 def test_main_text_of_articles_and_plain_pages():
     article = """<body class="x"><nav><a href="/">Home</a></nav><div class="ad">Buy now</div><article><h1>Title &amp; more</h1>
     <script>var t="</p>";</script><p>One.<p>Two<br>lines</p><div class="comments"><p>First!</p></div></article><footer>c</footer>"""
