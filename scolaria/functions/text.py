@@ -36,8 +36,13 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (not only ASCII spaces)."""
-    return F.regexp_replace(_col(c), _OUTER_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space (not only ASCII spaces).
+
+    Only texts with white space at an end are searched, which spares long texts.
+    """
+    c = _col(c)
+    ends = F.concat(F.left(c, F.lit(1)), F.right(c, F.lit(1)))
+    return F.when(ends.rlike(WHITE_SPACE_RUN), F.regexp_replace(c, _OUTER_WHITE_SPACE, "")).otherwise(c)
 
 
 def missing_to_null(c: Column | str) -> Column:
@@ -158,7 +163,8 @@ def fold_accents(c: Column | str) -> Column:
 def null_sentinels(c: Column | str) -> Column:
     """Trim white space; the empty string and NULL in any case become null."""
     t = trim_white_space(c)
-    return F.when(~F.upper(t).isin(*NULL_TOKENS), t)
+    longer = F.length(t) > max(map(len, NULL_TOKENS))
+    return F.when(longer | ~F.upper(t).isin(*NULL_TOKENS), t)
 
 
 def blank_to_null(c: Column | str) -> Column:

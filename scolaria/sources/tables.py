@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,8 +57,7 @@ class TableStore:
         partition_by = list(partition_by)
         if partition_by:
             # Without rows such a table has no file at all, so its schema is kept beside it.
-            schema = self.spark.createDataFrame([(df.schema.json(),)], "schema string")
-            schema.coalesce(1).write.mode("overwrite").text(f"{p}_schema")
+            self._row(F.lit(df.schema.json()).alias("schema")).write.mode("overwrite").text(f"{p}_schema")
         out = write_then_read(df, p, partition_by)
         note_write(self.spark, p)
         self._schemas[(version, table)] = df.schema
@@ -87,15 +86,21 @@ class TableStore:
         row = log.where(F.col("version") == version).select(F.col("schemas")[table]).first()
         return None if row is None or row[0] is None else StructType.fromJson(json.loads(row[0]))
 
+    def _row(self, *values: Column) -> DataFrame:
+        """A table of one row, made where Spark runs."""
+        return self.spark.range(0, 1, 1, 1).select(*values)
+
     def publish(self, version: str, tables: Iterable[str]) -> None:
         """Make a fully written version current, in one append to the log."""
         names = sorted(tables)
         schemas = {t: self._schemas[(version, t)].json() for t in names if (version, t) in self._schemas}
-        row = [(version, _dt.datetime.now(_dt.timezone.utc), names, schemas)]
-        log = self.spark.createDataFrame(
-            row, "version string, published_at timestamp, tables array<string>, schemas map<string,string>"
+        log = self._row(
+            F.lit(version).alias("version"),
+            F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("published_at"),
+            F.array(*map(F.lit, names)).cast("array<string>").alias("tables"),
+            F.create_map(*[F.lit(x) for pair in schemas.items() for x in pair]).cast("map<string,string>").alias("schemas"),
         )
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
+        log.write.mode("append").parquet(self.log_path)
 
     def current_version(self) -> str | None:
         if not completed(self.spark, self.log_path):
