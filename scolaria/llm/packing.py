@@ -12,6 +12,9 @@ tokens, however large the corpus:
    what rounding had added;
 4. small documents go where they fit best.
 
+For some histograms, best fit for all documents needs fewer sequences; then that
+plan is taken.
+
 Places that hold documents of one length in a row of sequences are one line of
 the plan. Spark numbers the documents of each length and looks up their place.
 """
@@ -93,16 +96,28 @@ def _draw(queue: list[list[int]], n: int) -> list[tuple[int, int, int, int]]:
     return drawn
 
 
-def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) -> list[tuple[int, int, int, int, int]]:
+Plan = list[tuple[int, int, int, int, int]]
+
+
+def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) -> Plan:
     """Rows (length, first, count, sequence, offset): the documents of ``length``
     numbered from ``first`` on stand at ``offset`` in the sequences from ``sequence`` on.
 
     ``counts`` has the number of documents of each length from 1 to ``capacity``.
     """
-    small = int(capacity * SMALL)
+    grouped = _plan(counts, capacity, groups, small=int(capacity * SMALL))
+    return min(grouped, _plan(counts, capacity, groups, small=capacity), key=sequences_used)
+
+
+def sequences_used(plan: Plan) -> int:
+    return max((sequence + count for _, _, count, sequence, _ in plan), default=0)
+
+
+def _plan(counts: Mapping[int, int], capacity: int, groups: int, small: int) -> Plan:
+    """A plan where documents of up to ``small`` tokens go where they fit best."""
     queues = _grouped(counts, small, groups)
     left = {size: sum(x[2] for x in queue) for size, queue in queues.items()}
-    plan: list[tuple[int, int, int, int, int]] = []
+    plan: Plan = []
     open_at: dict[int, list[tuple[int, int]]] = defaultdict(list)  # room left: (first sequence, how many)
     sequences = 0
     while left:

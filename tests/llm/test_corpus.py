@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -55,6 +56,20 @@ def test_repetition_counts(spark):
     assert repetition.keep_unrepetitive(clash).columns == clash.columns
 
 
+def test_quality_rules_against_a_plain_count(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(["a ", "bé ", "#x ", "c|d ", "\n", "<> ", "w%d " % rng.randint(0, 50)]) for _ in range(rng.randint(0, 90))) for _ in range(200)]
+    rows = spark.createDataFrame([*enumerate(texts), (900, None)], DOCS)
+    got = {r.doc_id: r for r in repetition.document_repetition(rows).collect()}
+    for i, text in [*enumerate(texts), (900, "")]:
+        words, row = WORD.findall(text), got[i]
+        failed = len(words) < 10 or 100 * repeated_words(text) > 20 * len(words)
+        assert (row.word_chars, row.n_symbols) == (sum(map(len, words)), sum(c in "#*$%&|<>" for c in text))
+        assert row.base_failed == failed and not (failed and row.kept)
+    kept = {r.doc_id for r in repetition.keep_unrepetitive(rows).collect()}
+    assert kept == {i for i, row in got.items() if row.kept}
+
+
 def test_near_duplicate_groups_lose_no_link(spark):
     rng = random.Random(2)
     base = [f"w{i}" for i in range(300)]
@@ -251,6 +266,17 @@ def test_packing_plan_places_each_document_once(seed):
     assert len(sequences) <= 1.03 * sum(length * n for length, n in counts.items()) / 1024 + 1
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_packing_needs_no_more_than_best_fit(seed):
+    rng = random.Random(seed)
+    lengths = [[min(1024, int(rng.lognormvariate(5.5, 1)) + 1), rng.randint(1, 1024), rng.randint(130, 400)][seed] for _ in range(4000)]
+    rooms: list[int] = []  # sorted
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else 1024) - length)
+    assert packing.sequences_used(packing.plan_packing(Counter(lengths), 1024)) <= len(rooms)
+
+
 def test_ids_equal_the_tokenizers_own():
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
