@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -194,6 +195,25 @@ def test_published_flag_model_beats_nothing_worse_than_majority(spark, small):
     assert acc >= base - 0.1
 
 
+def test_published_flag_model_learns_what_the_text_says(spark):
+    from scolaria.schema import RECORD_COLUMNS, RECORD_DDL
+
+    # Made-up projects: one word of each description tells whether it was published.
+    rng = random.Random(5)
+    records = []
+    for i in range(400):
+        published = rng.random() < 0.5
+        words = [rng.choice(["étude", "ville", "carte", "bois", "eau"]) for _ in range(8)] + ["revue" if published else "brouillon"]
+        known = {"nom": f"N{i}", "annee": 2020, "ecole": "Nord", "description_projet": " ".join(words), "publie": published if i % 10 else None}
+        records.append(tuple(known.get(c) for c in RECORD_COLUMNS))
+    clean = spark.createDataFrame(records, RECORD_DDL)
+    accuracy, majority = impute.held_out_accuracy(clean)
+    assert accuracy > 0.95 > majority
+    text = {r.nom: r.description_projet for r in clean.collect()}
+    got = impute.impute_flags(clean, new_run_dir(spark, "t_flags")).collect()
+    assert len(got) == 40 and all(r.publie_predicted == ("revue" in text[r.nom]) for r in got)
+
+
 def test_match_weights_equal_pair_counting(spark, small):
     from itertools import combinations
 
