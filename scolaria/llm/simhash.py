@@ -9,6 +9,9 @@ ball around it, and the whole distance of each match is checked.
 
 Equal fingerprints are one entry from the start, so thousands of exact copies
 cost no more than one document. Documents without words share fingerprint zero.
+Near copies by the thousand are grouped before the lookups: each fingerprint is
+compared with the smallest one that has the same segment value. Lookups then only
+ask which groups are linked, so a dense group never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -94,24 +97,58 @@ def segment_count(n: int, max_bits: int) -> int:
     return min(range(1, max(1, max_bits) + 1), key=work)
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """(a, b) for all fingerprints in the column ``fingerprint`` (each once) that
-    differ in 1 to ``max_bits`` bits; a pair may come more than once."""
-    fp, radius = F.col("fingerprint"), max_bits // segments
+def _segments(fingerprint: Column, segments: int) -> list[tuple[int, Column]]:
+    """Width and value of each segment."""
     edges = [BITS * i // segments for i in range(segments + 1)]
-    entries, probes = [], []
-    for i, (low, high) in enumerate(zip(edges, edges[1:])):
-        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit(_signed((1 << (high - low)) - 1)))
-        entries.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
-        ball = F.lit(_masks(high - low, radius)).cast("array<bigint>")
+    return [
+        (high - low, F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit(_signed((1 << (high - low)) - 1))))
+        for low, high in zip(edges, edges[1:])
+    ]
+
+
+def _entries(segments: int) -> Column:
+    """Where a fingerprint stands in the tables of the segments."""
+    values = enumerate(_segments(F.col("fingerprint"), segments))
+    return F.array(*[F.struct(F.lit(i).alias("segment"), value.alias("value")) for i, (_, value) in values])
+
+
+def _differing_bits(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def first_links(distinct: DataFrame, max_bits: int, segments: int) -> DataFrame:
+    """(a, b) for each fingerprint and the smallest with the same value of a segment, if they are near."""
+    table = distinct.select(F.col("fingerprint").alias("a"), F.explode(_entries(segments)).alias("key"))
+    first = table.groupBy("key").agg(F.min("a").alias("b"))
+    return table.join(first, "key").where(_differing_bits("a", "b").between(1, max_bits)).select("a", "b")
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int, group: str = "fingerprint") -> DataFrame:
+    """(a, b) for all fingerprints in the column ``fingerprint`` (each once) that
+    differ in 1 to ``max_bits`` bits; a pair may come more than once.
+
+    With another column as ``group``, a and b are the groups of linked
+    fingerprints, where these are not the same.
+    """
+    radius, probes = max_bits // segments, []
+    for i, (width, value) in enumerate(_segments(F.col("fingerprint"), segments)):
+        ball = F.lit(_masks(width, radius)).cast("array<bigint>")
         probes.append(F.transform(ball, partial(_probe, i, value)))
-    table = distinct.select(fp.alias("a"), F.explode(F.array(*entries)).alias("key")).select("a", "key.*")
-    asked = distinct.select(fp.alias("b"), F.explode(F.concat(*probes)).alias("key")).select("b", "key.*")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    own = F.col(group)
+    table = distinct.select(F.col("fingerprint").alias("x"), own.alias("a"), F.explode(_entries(segments)).alias("key"))
+    asked = distinct.select(F.col("fingerprint").alias("y"), own.alias("b"), F.explode(F.concat(*probes)).alias("key"))
+    table, asked = table.select("x", "a", "key.*"), asked.select("y", "b", "key.*")
+    near = (F.col("a") != F.col("b")) & (F.col("x") < F.col("y")) & (_differing_bits("x", "y") <= max_bits)
     same_key = (table["segment"] == asked["segment"]) & (table["value"] == asked["value"])
     return table.join(asked, same_key & near).select("a", "b")
 
 
+def _with_component(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
+    """``rows`` with the component of their ``key``; one without links is its own."""
+    found = rows.join(components.withColumnRenamed("key", "_key"), F.col(key) == F.col("_key"), "left")
+    return found.select(*rows.columns, F.coalesce("component", key).alias("component"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -130,10 +167,10 @@ def near_duplicate_groups(
         prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), f"{folder}/distinct"
     )
     segments = segment_count(distinct.count(), max_bits)
-    linked = connected_keys(linked_fingerprints(distinct.select("fingerprint"), max_bits, segments))
-    grouped = distinct.join(linked, distinct["fingerprint"] == linked["key"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    begun = _with_component(distinct, "fingerprint", connected_keys(first_links(distinct, max_bits, segments)))
+    begun = write_then_read(begun.withColumnRenamed("component", "begun"), f"{folder}/begun")
+    links = linked_fingerprints(begun, max_bits, segments, group="begun").distinct()
+    grouped = _with_component(begun, "begun", connected_keys(links))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

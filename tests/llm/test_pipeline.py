@@ -62,6 +62,20 @@ def test_any_distance_finds_its_links(spark, max_bits):
     assert found == {(a, b) for a in values for b in values if a < b and near(a, b)}
 
 
+def test_dense_groups_give_few_links(spark):
+    """Near copies of one text by the hundred: all pairs would be 45,000."""
+    base = 0x0123456789ABCDEF
+    prints = [base ^ (1 << i) ^ (1 << j) for i in range(20) for j in range(i)] + [base ^ (1 << i) for i in range(60)] + [~base]
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    first = simhash.first_links(rows, 4, 3)
+    begun = dict(map(tuple, connected_keys(first).collect()))
+    table = spark.createDataFrame([(p, begun.get(p, p)) for p in prints], "fingerprint long, begun long")
+    links = simhash.linked_fingerprints(table, 4, 3, group="begun")
+    assert first.count() + links.count() < 10 * len(prints)
+    groups = dict(map(tuple, connected_keys(links).collect()))
+    assert len({groups.get(g, g) for g in begun.values()}) == 1 and ~base not in begun
+
+
 def test_connected_keys(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(7, 7), (None, 3), (500, 501), (501, 500)]
     got = dict(map(tuple, connected_keys(spark.createDataFrame(chain, "x long, y long")).collect()))
