@@ -38,6 +38,8 @@ from tokenizers import Tokenizer
 from scolaria.llm.words import runs
 from scolaria.storage import new_run_dir, write_then_read
 
+#: Texts aligned together, in bytes.
+RUN_BYTES = 2 << 20
 #: Parts encoded in one call.
 JOINED = 512
 #: Distinct parts that a task remembers.
@@ -226,7 +228,7 @@ def align_documents(docs: DataFrame, tokenizer_dir: str, digest: bool = False) -
         aligner, row = Aligner(tokenizer_dir), TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
-            for texts in runs(batch.column("text")):
+            for texts in runs(batch.column("text"), RUN_BYTES):
                 rows = []
                 for *counts, groups, pairs, links in _aligned_rows(aligner, texts):
                     if digest and groups:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
