@@ -6,8 +6,7 @@ cluster's shared directory and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scolaria.operators.modelling import explode_list
 from scolaria.plans.audit import audit
@@ -92,18 +91,17 @@ def star_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_tables(tables: dict[str, DataFrame], flat: DataFrame, out_dir: str) -> DataFrame:
     """Write each table and the flat view as CSV (a folder of part files named
     ``<table>.csv``); return file_name and data rows written. Files that a
-    stopped run finished in ``out_dir`` are kept."""
+    stopped run finished in ``out_dir`` are kept.
+
+    Rows are counted in the tables, whose files know their number; the flat view
+    has a row for each fact."""
     counts = []
     for name, df in [*tables.items(), ("dwh_flat", flat)]:
-        spark, path = df.sparkSession, f"{out_dir}/{name}.csv"
-        if completed(spark, path):
-            rows = df.count()
-        else:
-            seen = Observation()
-            write_csv(as_csv_text(df.observe(seen, F.count(F.lit(1)).alias("rows")), bool_null=""), path)
-            note_write(spark, path)
-            rows = seen.get["rows"]
-        counts.append((f"{name}.csv", rows))
+        path = f"{out_dir}/{name}.csv"
+        if not completed(df.sparkSession, path):
+            write_csv(as_csv_text(df, bool_null=""), path)
+            note_write(df.sparkSession, path)
+        counts.append((f"{name}.csv", tables.get(name, tables["fait_annee"]).count()))
     return flat.sparkSession.createDataFrame(counts, "file_name string, row_count long")
 
 
