@@ -12,6 +12,10 @@ cost no more than one document. Documents without words share fingerprint zero.
 Near copies by the thousand are grouped before the lookups: each fingerprint is
 compared with the smallest one that has the same segment value. Lookups then only
 ask which groups are linked, so a dense group never gives all its pairs.
+
+A fingerprint gives several segment values and some seventy lookups. Estimated
+sizes leave out that growth, so the joins on segments ask for a merge join: a
+broadcast would bring all lookups into the driver's memory.
 """
 
 from __future__ import annotations
@@ -140,7 +144,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int, group
     table, asked = table.select("x", "a", "key.*"), asked.select("y", "b", "key.*")
     near = (F.col("a") != F.col("b")) & (F.col("x") < F.col("y")) & (_differing_bits("x", "y") <= max_bits)
     same_key = (table["segment"] == asked["segment"]) & (table["value"] == asked["value"])
-    return table.join(asked, same_key & near).select("a", "b")
+    return table.join(asked.hint("merge"), same_key & near).select("a", "b")
 
 
 def _with_component(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:

@@ -76,6 +76,13 @@ def test_dense_groups_give_few_links(spark):
     assert len({groups.get(g, g) for g in begun.values()}) == 1 and ~base not in begun
 
 
+def test_lookups_are_never_broadcast(spark):
+    """A table that looks small gives some seventy times as many lookups."""
+    rows = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.linked_fingerprints(rows, 4, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_connected_keys(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(7, 7), (None, 3), (500, 501), (501, 500)]
     got = dict(map(tuple, connected_keys(spark.createDataFrame(chain, "x long, y long")).collect()))
