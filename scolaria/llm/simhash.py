@@ -124,7 +124,7 @@ def first_links(distinct: DataFrame, max_bits: int, segments: int) -> DataFrame:
     """(a, b) for each fingerprint and the smallest with the same value of a segment, if they are near."""
     table = distinct.select(F.col("fingerprint").alias("a"), F.explode(_entries(segments)).alias("key"))
     first = table.groupBy("key").agg(F.min("a").alias("b"))
-    return table.join(first, "key").where(_differing_bits("a", "b").between(1, max_bits)).select("a", "b")
+    return table.join(first.hint("merge"), "key").where(_differing_bits("a", "b").between(1, max_bits)).select("a", "b")
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int, segments: int, group: str = "fingerprint") -> DataFrame:

@@ -79,8 +79,9 @@ def test_dense_groups_give_few_links(spark):
 def test_lookups_are_never_broadcast(spark):
     """A table that looks small gives some seventy times as many lookups."""
     rows = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
-    plan = simhash.linked_fingerprints(rows, 4, 3)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for links in (simhash.first_links(rows, 4, 3), simhash.linked_fingerprints(rows, 4, 3)):
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_connected_keys(spark):
