@@ -18,7 +18,7 @@ from scolaria.sources.tables import TableStore
 from scolaria.sources.workbooks import workbook_lines
 from scolaria.storage import new_run_dir
 from scolaria.streaming.clean_stream import REPORT, clean_table, incremental_clean_upsert, stream_clean
-from scolaria.streaming.ingest_stream import ingest_batch, raw_rows
+from scolaria.streaming.ingest_stream import ingest_batch, raw_rows, stream_ingest
 
 RAW_DDL = "row_id long, file_id long, sheet_row int, loaded_at timestamp, " + ", ".join(
     f"{c} string" for c in RECORD_COLUMNS
@@ -70,6 +70,17 @@ def test_a_copy_that_arrives_first_is_replaced(spark):
     assert sorted(r.file_id for r in raw_rows(spark, root).collect()) == [1, 3]
 
 
+def test_many_small_files_arrive_in_one_batch(spark):
+    at = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame([(i, f"file {i}", at) for i in range(9)], "file_id long, file_name string, received_at timestamp")
+    run = new_run_dir(spark, "t_small_files")
+    lines = sheet_lines(spark, [(i, i, at, {"nom": f"Name {i % 8}"}) for i in range(9)])
+    lines.repartitionByRange(9, "file_id").write.parquet(f"{run}/landing")
+    got = stream_ingest(spark, f"{run}/landing", files, f"{run}/store", f"{run}/checkpoint")
+    assert sorted(r.file_id for r in got.collect()) == list(range(8))
+    assert spark.read.parquet(f"{run}/store/raw").select("batch").distinct().count() == 1
+
+
 def test_a_restarted_chain_keeps_what_was_finished(spark, small):
     run = new_run_dir(spark, "t_chain")
     first = chain.run_chain(spark, small, run).collect()
