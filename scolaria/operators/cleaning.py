@@ -16,9 +16,17 @@ from scolaria.schema import DATE_COLUMNS, NAME_COLUMNS, TEXT_COLUMNS
 def apply_column_rules(
     df: DataFrame, columns: Iterable[str], fn: Callable[[Column], Column]
 ) -> DataFrame:
-    """Apply one cleaner to each listed column that is present, in one projection."""
+    """Apply one cleaner to each listed text column that is present.
+
+    The cells go through the cleaner as one array, so the plan holds it once. With
+    a copy for each column, the code that Spark generates for a line gets too long
+    for the JVM to compile.
+    """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: fn(F.col(c)) for c in present})
+    if not present:
+        return df
+    cells = df.withColumn("_cells", F.transform(F.array(*present), lambda cell: fn(cell)))
+    return cells.withColumns({c: F.col("_cells")[i] for i, c in enumerate(present)}).drop("_cells")
 
 
 def repair_interval(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -49,8 +57,10 @@ def parse_typed_cells(df: DataFrame, parsers=None) -> DataFrame:
     branches Spark would repeat a shared trim for every reference.
     """
     parsers = {c: f for c, f in (parsers or PARSED_COLUMNS).items() if c in df.columns}
-    trimmed = df.withColumns({c: trim_white_space(F.col(c)) for c in parsers})
-    return trimmed.withColumns({c: f(F.col(c), trimmed=True) for c, f in parsers.items()})
+    out = df.withColumns({c: trim_white_space(F.col(c)) for c in parsers})
+    dates = [c for c, f in parsers.items() if f is parse_date]
+    out = apply_column_rules(out, dates, lambda cell: parse_date(cell, trimmed=True))
+    return out.withColumns({c: f(F.col(c), trimmed=True) for c, f in parsers.items() if c not in dates})
 
 
 def clean_cells(df: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def clean_cells(df: DataFrame) -> DataFrame:
     ``own_stage_entreprise`` (before the fill) are kept for diagnostics; the
     optimizer drops them when nothing reads them.
     """
-    out = apply_column_rules(df, TEXT_COLUMNS, clean_text)
+    out = apply_column_rules(df, [c for c in TEXT_COLUMNS if c not in NAME_COLUMNS], clean_text)
     out = apply_column_rules(out, NAME_COLUMNS, name_case)
     out = parse_typed_cells(out)
     out = out.withColumns(

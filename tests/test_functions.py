@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import unicodedata
 
 import pytest
@@ -20,7 +21,9 @@ from scolaria.functions.parsing import (
     strict_integer,
 )
 from scolaria.functions.text import clean_text, fold_accents, name_case, null_sentinels
+from scolaria.operators.cleaning import clean_cells
 from scolaria.operators.modelling import split_list
+from scolaria.schema import RECORD_COLUMNS
 
 
 def one(spark, values, fn, ddl="s string"):
@@ -33,6 +36,18 @@ def test_clean_text(spark):
     assert got == ["a b", "x y", "", None, "a b", "l1 l2 l3"]
 
 
+def test_clean_text_sees_every_kind_of_white_space(spark):
+    got = one(spark, ["a\tb", "a\u00a0b", " \u3000", "a \u2009b c", "a\u2028\x85b", "\u202fa b"], clean_text)
+    assert got == ["a b", "a b", "", "a b c", "a b", "a b"]
+
+
+def test_the_jvm_compiles_the_code_that_cleans_lines(spark, capsys):
+    lines = spark.range(9).select(*[F.concat(F.lit(c), F.col("id").cast("string")).alias(c) for c in RECORD_COLUMNS])
+    clean_cells(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes of a method; longer ones are interpreted
+
+
 def test_clean_text_is_idempotent(spark):
     values = [" a  b ", " x　y ", "", None]
     once = one(spark, values, clean_text)
