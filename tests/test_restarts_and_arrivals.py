@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scolaria.plans import chain, clean, profiles
 from scolaria.plans.warehouse import WarehouseBuild
-from scolaria.schema import RECORD_COLUMNS, RECORD_DDL, WAREHOUSE_TABLES
+from scolaria.schema import RECORD_COLUMNS, RECORD_DDL, REQUIRED_HEADERS, WAREHOUSE_TABLES
 from scolaria.sources.tables import TableStore
 from scolaria.sources.workbooks import workbook_lines
 from scolaria.storage import new_run_dir
@@ -56,6 +56,16 @@ def test_clean_stream_goes_on_after_a_stop(spark, small):
     assert store.read(REPORT).first() == clean.quality_report_of(whole).first()
 
 
+def test_a_backlog_of_small_files_is_merged_at_once(spark):
+    run, at = new_run_dir(spark, "t_backlog"), dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame([(1, list(REQUIRED_HEADERS))], "file_id long, headers array<string>")
+    lines = sheet_lines(spark, [(i, 1, at, {"nom": f"Name {i % 3}", "annee": "2020"}) for i in range(6)])
+    lines.repartition(6, "row_id").write.parquet(f"{run}/landing")
+    got = stream_clean(spark, f"{run}/landing", files, f"{run}/store", f"{run}/checkpoint")
+    assert sorted(r.nom for r in got.collect()) == ["Name 0", "Name 1", "Name 2"]
+    assert spark.read.parquet(TableStore(spark, f"{run}/store").log_path).count() == 1
+
+
 def test_a_copy_that_arrives_first_is_replaced(spark):
     at = dt.datetime(2020, 1, 1)
     files = spark.createDataFrame(
