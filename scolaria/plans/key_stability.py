@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scolaria.operators.keys import content_digest
 from scolaria.plans.staging import load_staging_into
 from scolaria.plans.warehouse import WarehouseBuild
 from scolaria.schema import PRIMARY_KEYS, WAREHOUSE_TABLES
@@ -30,10 +31,6 @@ REFERENCES = {
 }
 
 
-def _digest(columns: list[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*sorted(columns)), {"ignoreNullFields": "false"}), 256)
-
-
 def members(build: WarehouseBuild) -> dict[str, DataFrame]:
     """(key, member) for each row of each table, ``member`` being a digest of its attributes."""
     # A subject list belongs to a student and year, which its own table leaves out.
@@ -44,7 +41,7 @@ def members(build: WarehouseBuild) -> dict[str, DataFrame]:
         for reference, target in REFERENCES.get(name, {}).items():
             named = found[target].select(F.col("key").alias(reference), F.col("member").alias(f"of_{reference}"))
             rows = rows.join(named, reference, "left").drop(reference)
-        found[name] = rows.select(F.col(key).alias("key"), _digest([c for c in rows.columns if c != key]).alias("member"))
+        found[name] = rows.select(F.col(key).alias("key"), content_digest(*sorted(c for c in rows.columns if c != key)).alias("member"))
     return found
 
 
