@@ -9,13 +9,14 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from scolaria.plans import chain, clean, profiles
 from scolaria.plans.warehouse import WarehouseBuild
 from scolaria.schema import RECORD_COLUMNS, RECORD_DDL, REQUIRED_HEADERS, WAREHOUSE_TABLES
 from scolaria.sources.tables import TableStore
-from scolaria.sources.workbooks import workbook_lines
+from scolaria.sources.workbooks import parse_workbook_files, workbook_lines
 from scolaria.storage import new_run_dir
 from scolaria.streaming.clean_stream import REPORT, clean_table, incremental_clean_upsert, stream_clean
 from scolaria.streaming.ingest_stream import ingest_batch, raw_rows, stream_ingest
@@ -181,3 +182,21 @@ def test_workbook_dates_flags_and_blank_lines():
         4: ("43831", "2020-01-01 12:00:00", "2", "7"),
         5: (None, None, "0", None),
     }
+
+
+def test_workbooks_leave_one_by_one_with_cells_where_they_say():
+    def text(ref, *runs):
+        return f'<c r="{ref}" t="inlineStr"><is>{"".join(f"<r><t>{x}</t></r>" for x in runs)}</is></c>'
+
+    header = '<row r="1"><c r="A1" t="inlineStr"><is><t>Nom</t></is></c>' + text("AA1", "Pré", "nom") + "</row>"
+    # The cell A12 stands in the row numbered 2; the last row has no number.
+    rows = f'{header}<row r="2">{text("A12", "Doe")}{text("AA2", "Jo", "hn")}</row><row>{text("A3", "Roe")}</row>'
+    files = pa.RecordBatch.from_pydict({"path": ["/x/a.xlsx", "/x/b.xlsx"], "content": [workbook(rows), workbook(header)]})
+    first, second = [b.select(["file_name", "sheet_row", "headers", "nom", "prenom"]).to_pylist() for b in parse_workbook_files([files])]
+    assert [tuple(line.values()) for line in first] == [
+        ("a.xlsx", 1, ["Nom", "Prénom"], None, None),
+        ("a.xlsx", 2, None, None, "John"),
+        ("a.xlsx", 3, None, "Roe", None),
+        ("a.xlsx", 12, None, "Doe", None),
+    ]
+    assert [line["file_name"] for line in second] == ["b.xlsx"]
